@@ -24,7 +24,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     rest = [c for c in df.columns if c not in keys]
     picked = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*_cols(order)))
-    return df.groupBy(*keys).agg(picked.alias("_latest")).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
+    out = df.groupBy(*keys).agg(picked.alias("_latest")).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
+    return out.select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
