@@ -168,6 +168,21 @@ def run_load_fleet(spark: SparkSession, root: str, warehouse: str | None = None)
     return stored["movements"]
 
 
+def run_append_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The vehicle report of 2027-01-02 (each vehicle's latest position) appended
+    to an empty snapshot table twice, the rerun clearing the day's earlier rows."""
+    import datetime as dt
+
+    from keepwell.operators.loads import append_daily_snapshot
+
+    report = latest_vehicle_positions(read_table(spark, root, "movements"))
+    today = F.lit(dt.date(2027, 1, 2))
+    stored = report.limit(0).withColumn("date", today)
+    for _ in range(2):
+        stored = append_daily_snapshot(stored, report, "date", today, replace_today=True)
+    return stored
+
+
 def run_restated_movements(spark: SparkSession, root: str) -> DataFrame:
     """All movement report files loaded in file-date order (the streaming job's batch form)."""
     return restate_in_file_order(read_table(spark, root, "movements"))
