@@ -38,16 +38,23 @@ def link_core(link: Column | str) -> Column:
     return F.substring(c, 3, 1 << 30)
 
 
-def current_job_records(jobs: DataFrame) -> DataFrame:
+def current_job_records(jobs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per job code, the record created last (ties: greatest link_id), among records
-    with a vertical and a parsable code. Codes compare exactly (case-sensitive)."""
+    with a vertical and a parsable code. Codes compare exactly (case-sensitive).
+
+    ``keep`` names the record columns the caller needs; the rest are pruned before
+    the aggregation, so the scan reads only those columns.
+    """
+    if keep is not None:
+        needed = ["link_id", "name", "vertical", "created"]
+        jobs = jobs.select(*needed, *[c for c in keep if c not in needed])
     coded = jobs.withColumn("code", job_code("name")).filter(F.col("vertical").isNotNull() & F.col("code").isNotNull())
     return latest_per_key(coded, ["code"], [F.col("created"), F.col("link_id")])
 
 
 def current_jobs(jobs: DataFrame) -> DataFrame:
     """The current record of every job code."""
-    return current_job_records(jobs).select(*CURRENT_JOB_COLUMNS)
+    return current_job_records(jobs, keep=["status", "type", "modified"]).select(*CURRENT_JOB_COLUMNS)
 
 
 def conform_jobs(jobs: DataFrame) -> DataFrame:
@@ -115,7 +122,8 @@ def attach_billed_totals(current: DataFrame, totals: DataFrame) -> DataFrame:
 
 def jobs_billed_totals(jobs: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     totals = billed_totals(income_lines(ledger, accounts))
-    return attach_billed_totals(current_job_records(jobs), totals).select("code", "link_id", "ledger_total", "billed_to_date")
+    current = current_job_records(jobs, keep=["billed_to_date"])
+    return attach_billed_totals(current, totals).select("code", "link_id", "ledger_total", "billed_to_date")
 
 
 def billing_jobs(jobs: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def billing_jobs(jobs: DataFrame) -> DataFrame:
     eligible = jobs.filter(
         (F.col("status") == F.lit("Active")) & F.col("type").isin("Contract", "NTE") & F.col("vertical").isNotNull()
     )
-    return current_job_records(eligible)
+    return current_job_records(eligible, keep=[])
 
 
 def monthly_billing(jobs: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -275,7 +283,7 @@ def validate_balance(current: DataFrame) -> DataFrame:
 
 def audit_jobs(jobs: DataFrame) -> DataFrame:
     """Weekly audit of every current job record: format findings and balance mismatches."""
-    current = current_job_records(jobs)
+    current = current_job_records(jobs, keep=AUDITED_FIELDS)
     return validate_formats(current).unionByName(validate_balance(current))
 
 

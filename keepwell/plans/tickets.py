@@ -88,7 +88,7 @@ def extract_references(enriched: DataFrame) -> DataFrame:
 def known_job_ids(jobs: DataFrame) -> DataFrame:
     """Known ids: current job codes upper-cased and trimmed, with the name and
     status of the current record (the latest created when two codes meet)."""
-    current = current_job_records(jobs).select(
+    current = current_job_records(jobs, keep=["status"]).select(
         trim_controls(F.upper("code")).alias("job_id"), "name", "status", "created", "link_id"
     ).filter(F.col("job_id") != F.lit(""))
     return latest_per_key(current, ["job_id"], [F.col("created"), F.col("link_id")]).select(
@@ -126,7 +126,9 @@ def suggest_matches(unknown: DataFrame, known: DataFrame, k: int = SUGGESTIONS,
     size and the per-slice winners re-ranked, which is exact because the best k
     overall are among the best k of their slice.
     """
-    tokens = unknown.select("token").distinct()
+    # The distance work is CPU-bound Python: spread the distinct tokens over all
+    # cores explicitly, since adaptive execution would pack a small set into one task.
+    tokens = unknown.select("token").distinct().repartition(unknown.sparkSession.sparkContext.defaultParallelism)
     n = known.count()
     slices = max(1, -(-n // max_broadcast))
     ids = known.select("job_id")
