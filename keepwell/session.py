@@ -14,9 +14,29 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
+# Bytes of shuffle data per partition aimed for on a cluster, and the largest
+# input split read by one task.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of input: enough shuffle
+    partitions that each holds about ``TARGET_PARTITION_BYTES`` (adaptive
+    execution merges them when the data turns out smaller), never fewer than
+    twice the task slots, and input splits of ``MAX_SPLIT_BYTES``."""
+    slots = max(1, executor_cores * executors)
+    partitions = max(2 * slots, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT_BYTES),
+    }
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "keepwell") -> SparkSession:
