@@ -113,7 +113,7 @@ def refresh_cutoff(stored: DataFrame, as_of: Column, lookback_days: int = LOOKBA
     """Start (00:00 UTC) of the latest stored day, or ``lookback_days`` before
     ``as_of`` when nothing is stored. One instant for all devices."""
     latest_day = stored.agg(F.max("day")).scalar()
-    return F.coalesce(date_start_utc(latest_day), as_of - F.expr(f"INTERVAL {lookback_days} DAYS"))
+    return F.coalesce(date_start_utc(latest_day), as_of - F.expr(f"INTERVAL {24 * lookback_days} HOURS"))
 
 
 def refresh_rollup(stored: DataFrame, samples: DataFrame, known_devices: DataFrame, rollup, as_of: Column,
@@ -122,7 +122,7 @@ def refresh_rollup(stored: DataFrame, samples: DataFrame, known_devices: DataFra
     are inside the retention period stay; samples at or after the cut-off of known
     devices are rolled up again. The cut-off instant itself is included."""
     cutoff = refresh_cutoff(stored, as_of, lookback_days)
-    oldest = utc_date(as_of - F.expr(f"INTERVAL {keep_days} DAYS"))
+    oldest = utc_date(as_of - F.expr(f"INTERVAL {24 * keep_days} HOURS"))
     kept = stored.filter((date_start_utc("day") < cutoff) & (F.col("day") >= oldest))
     known = known_devices.select(F.col("id").alias("net_device_id")).distinct()
     fresh = samples.filter(F.col("created_at") >= cutoff).join(known, "net_device_id", "left_semi")
