@@ -204,10 +204,16 @@ def contact_records_keyed(records: DataFrame) -> DataFrame:
     return records.withColumn("email_key", F.lower("email"))
 
 
-def merge_contacts(records: DataFrame, seq: str = "seq") -> dict[str, DataFrame]:
-    """Merges keyed records into contacts (fields, phones, tags) and companies."""
-    marked = mark_overwrites(records, "email_key", seq)
-    merged = merge_by_priority(marked, "email_key", seq, MERGED_FIELDS)
+def _no_stage(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def merge_contacts(records: DataFrame, seq: str = "seq", stage=_no_stage) -> dict[str, DataFrame]:
+    """Merges keyed records into contacts (fields, phones, tags) and companies.
+    ``stage(df, name)`` may store an intermediate result that several outputs
+    read (the marked records and the merged fields), so it is computed once."""
+    marked = stage(mark_overwrites(records, "email_key", seq), "marked")
+    merged = stage(merge_by_priority(marked, "email_key", seq, MERGED_FIELDS), "merged")
     phones = merge_phone_slots(marked, "email_key", seq)
     tags = union_tags(records, "email_key")
     contacts = (
@@ -229,7 +235,7 @@ def member_records(latest: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def build_contacts(records: DataFrame, members: DataFrame, as_of: Column, curated_emails: DataFrame | None = None) -> dict[str, DataFrame]:
+def build_contacts(records: DataFrame, members: DataFrame, as_of: Column, curated_emails: DataFrame | None = None, stage=_no_stage) -> dict[str, DataFrame]:
     """The whole contact build: contact records first, then one record per member
     email; merged into contacts, companies and contact-tag pairs."""
     cleaned = clean_members(members, as_of)
@@ -241,7 +247,7 @@ def build_contacts(records: DataFrame, members: DataFrame, as_of: Column, curate
         F.struct(F.lit(0).alias("batch"), F.col("seq"), F.lit(None).cast("string").alias("email")).alias("order"),
         *[c for c in from_members.columns if c != "order"],
     )
-    merged = merge_contacts(contact_records_keyed(from_records.unionByName(from_members)), seq="order")
+    merged = merge_contacts(contact_records_keyed(from_records.unionByName(from_members)), seq="order", stage=stage)
     companies = merged["companies"]
     contacts = merged["contacts"]
     linked = contacts.join(
@@ -296,7 +302,10 @@ def run_build_contacts(spark: SparkSession, root: str, warehouse: str | None = N
     from keepwell.session import scratch_path
 
     base = warehouse or scratch_path(spark, "contacts")
-    built = build_contacts(read_table(spark, root, "contact_records"), read_table(spark, root, "members"), _as_of())
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, f"{base}/staged/{name}")
+
+    built = build_contacts(read_table(spark, root, "contact_records"), read_table(spark, root, "members"), _as_of(), stage=stage)
     write_table(built["companies"], f"{base}/companies")
     write_table(built["contact_tags"], f"{base}/contact_tags")
     stored = write_table(built["contacts_linked"], f"{base}/contacts")

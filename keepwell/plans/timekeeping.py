@@ -103,7 +103,10 @@ def _typed_lines(responses: DataFrame) -> DataFrame:
 
 def flatten_timecards(responses: DataFrame) -> dict[str, DataFrame]:
     """Typed timecard lines, and the rejected lines whose seconds are not an integer."""
-    typed = _typed_lines(responses)
+    return _split_lines(_typed_lines(responses))
+
+
+def _split_lines(typed: DataFrame) -> dict[str, DataFrame]:
     hours = (F.col("_seconds").cast("decimal(38,0)").cast("double") / F.lit(3600.0)).cast("float")
     good = typed.filter(F.col("_seconds").isNotNull()).withColumn("hours", hours)
     rejects = typed.filter(F.col("_seconds").isNull()).select(
@@ -201,11 +204,15 @@ TIMECARD_TABLE_COLUMNS = [
 ]
 
 
-def load_timecards(responses: DataFrame, stored_time_off: DataFrame, stored_balances: DataFrame) -> dict[str, DataFrame]:
+def load_timecards(responses: DataFrame, stored_time_off: DataFrame, stored_balances: DataFrame, stage=None) -> dict[str, DataFrame]:
     """The timekeeping load: timecards restated per pay period from every response,
     in-window rows of unlisted employees purged, time off refreshed from today on,
-    balances replaced (kept when the fetch is empty), and rejected lines set aside."""
-    flat = flatten_timecards(responses)
+    balances replaced (kept when the fetch is empty), and rejected lines set aside.
+    ``stage(df, name)`` may store the typed lines, which both outputs read."""
+    typed = _typed_lines(responses)
+    if stage is not None:
+        typed = stage(typed, "typed_lines")
+    flat = _split_lines(typed)
     restated = restate_pay_periods(flat["lines"]).withColumn("last_modified", utc_date("requested_at"))
     roster = employee_roster(responses)
     window = latest_response(responses, TIMECARDS).select(
@@ -266,6 +273,9 @@ def run_load_timecards(spark: SparkSession, root: str, warehouse: str | None = N
     from keepwell.session import scratch_path
 
     base = warehouse or scratch_path(spark, "timekeeping")
-    tables = load_timecards(_responses_table(spark, root), empty_time_off(spark), empty_balances(spark))
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, f"{base}/staged/{name}")
+
+    tables = load_timecards(_responses_table(spark, root), empty_time_off(spark), empty_balances(spark), stage=stage)
     stored = {name: write_table(df, f"{base}/{name}") for name, df in tables.items()}
     return stored["timecards"]
