@@ -365,7 +365,7 @@ def run_audit_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, source tables as views under their names),
+# The same results stated in SQL (DuckDB dialect, source tables as views under their names),
 # used by the tests to check the jobs above.
 
 JOB_CODE_SQL = r"nullif(regexp_extract(name, '^([a-zA-Z][A-Za-z0-9_]*(-[A-Za-z0-9_&]+)+(/[0-9]+)?)(\s|$)', 1), '')"

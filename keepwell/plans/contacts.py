@@ -313,7 +313,7 @@ def run_build_contacts(spark: SparkSession, root: str, warehouse: str | None = N
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# The same results stated in SQL (DuckDB dialect), used by the tests to check the jobs above.
 
 def _strip_sql(x: str) -> str:
     return f"regexp_replace({x}, '[^\\x00-\\x7F]', '', 'g')"

@@ -189,7 +189,7 @@ def run_restated_movements(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# The same results stated in SQL (DuckDB dialect), used by the tests to check the jobs above.
 
 FILE_DATE_SQL = "try_strptime(nullif(regexp_extract(report_file, '^[^_]*_([0-9]{8})', 1), ''), '%Y%m%d')::DATE"
 

@@ -196,7 +196,7 @@ def run_load_telemetry(spark: SparkSession, root: str, warehouse: str | None = N
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# The same results stated in SQL (DuckDB dialect), used by the tests to check the jobs above.
 
 _DEVICE_ID_SQL = "TRY_CAST(nullif(regexp_extract(r.net_device, '([0-9]+)/$', 1), '') AS INTEGER)"
 

@@ -244,7 +244,7 @@ def run_exception_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# The same results stated in SQL (DuckDB dialect), used by the tests to check the jobs above.
 
 ELIGIBLE_STAFF_SQL = """
 SELECT id, name, email FROM help_users
