@@ -71,3 +71,18 @@ def parse_iso_utc(text: Column | str) -> Column:
 def pay_period_end(d: Column | str) -> Column:
     """The Saturday on or after the date: the end of its weekly pay period."""
     return F.next_day(F.date_sub(_col(d), 1), "SAT")
+
+
+def pay_periods(d: Column | str) -> Column:
+    """The pay weeks a timekeeping fetch covers for a date: the period ending on the
+    Saturday on or after it, the one ending a week earlier, and the start of the
+    window reaching twenty days before that end."""
+    end = pay_period_end(d)
+    return F.struct(end.alias("current_end"), F.date_sub(end, 7).alias("previous_end"), F.date_sub(end, 20).alias("window_start"))
+
+
+def weekly_backfill(start: Column | str, today: Column | str) -> Column:
+    """Dates from ``start`` in steps of a week, up to the first one on or after ``today``."""
+    s, t = _col(start), _col(today)
+    weeks = F.greatest(F.ceil(F.datediff(t, s) / F.lit(7)), F.lit(0)).cast("int")
+    return F.sequence(s, F.date_add(s, weeks * 7), F.expr("INTERVAL 7 DAYS"))

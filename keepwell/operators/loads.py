@@ -23,6 +23,14 @@ def stamp_rows(df: DataFrame, column: str, value: Column, only_null: bool = Fals
     return df.withColumn(column, value)
 
 
+def append_feeds(*feeds: DataFrame) -> DataFrame:
+    """Bag union of feeds whose columns differ (a column a feed lacks is NULL)."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def upsert_latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Adds the batch, then keeps the newest row per key (NULL keys group together).
     Replaying a batch gives the same table when ``order`` decides every tie."""
