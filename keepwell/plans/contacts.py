@@ -137,36 +137,65 @@ def merge_by_priority(marked: DataFrame, key: str, seq: str, fields: list[str])
     )
 
 
-PHONE_STATE = "struct<s1:string,s2:string>"
+def _fold_phone_slots(batches):
+    """Folds sorted (key, ow, p1, p2) rows into two slots per key, carrying the
+    current key's slots across batches, so no key's records are held together."""
+    import pandas as pd
+
+    unset = object()
+    key, s1, s2 = unset, None, None
+    out_keys, out1, out2 = [], [], []
+    for batch in batches:
+        for k, ow, p1, p2 in zip(batch["k"], batch["ow"], batch["p1"], batch["p2"]):
+            if key is unset or k != key:
+                if key is not unset:
+                    out_keys.append(key)
+                    out1.append(s1)
+                    out2.append(s2)
+                key, s1, s2 = k, None, None
+            p1 = None if p1 is None or p1 != p1 else p1
+            p2 = None if p2 is None or p2 != p2 else p2
+            use2 = True
+            if p1 is not None:
+                if s1 is None:
+                    s1 = p1
+                elif p1 != s1:
+                    if s2 is None:
+                        s2, use2 = p1, False
+                    elif p1 == s2:
+                        use2 = False
+                    elif ow:
+                        s1 = p1
+            if use2 and p2 is not None and (ow or s2 is None):
+                s2 = p2
+        if len(out_keys) >= 10_000:
+            yield pd.DataFrame({"k": out_keys, "phone_1": out1, "phone_2": out2})
+            out_keys, out1, out2 = [], [], []
+    if key is not unset:
+        out_keys.append(key)
+        out1.append(s1)
+        out2.append(s2)
+    yield pd.DataFrame({"k": out_keys, "phone_1": out1, "phone_2": out2})
 
 
 def merge_phone_slots(marked: DataFrame, key: str, seq: str) -> DataFrame:
     """Folds each contact's phone numbers into two slots, record by record in order.
 
-    The fold is order-dependent, so each contact's phone-carrying records are
-    sorted and folded with ``aggregate`` in the JVM; records without phones
-    change nothing and are dropped first.
+    The slot rule depends on order, so it is a fold: records are partitioned by
+    contact, sorted by arrival within each partition, and folded as they stream
+    through the task, carrying only the current contact's two slots. Records
+    without phones change nothing and are dropped first. A contact with very many
+    records therefore costs time in one task, but never memory.
     """
-    carrying = marked.filter(F.col("phone_1").isNotNull() | F.col("phone_2").isNotNull())
-    steps = carrying.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(seq).alias("seq"), F.col("_overwrites").alias("ow"), F.col("phone_1").alias("p1"), F.col("phone_2").alias("p2")))).alias("_steps")
-    )
+    from keepwell.session import ship_package
 
-    def step(state: Column, r: Column) -> Column:
-        s1, s2, p1, p2, ow = state["s1"], state["s2"], r["p1"], r["p2"], r["ow"]
-        p1_to_s2 = p1.isNotNull() & s1.isNotNull() & (p1 != s1) & s2.isNull()
-        p1_is_s2 = p1.isNotNull() & s1.isNotNull() & (p1 != s1) & s2.isNotNull() & (p1 == s2)
-        new_s1 = F.when(p1.isNull(), s1).when(s1.isNull(), p1).when(
-            (p1 != s1) & s2.isNotNull() & (p1 != s2) & ow, p1
-        ).otherwise(s1)
-        mid_s2 = F.when(p1_to_s2, p1).otherwise(s2)
-        use2 = ~(p1_to_s2 | p1_is_s2)
-        new_s2 = F.when(use2 & p2.isNotNull() & (ow | mid_s2.isNull()), p2).otherwise(mid_s2)
-        return F.struct(new_s1.alias("s1"), new_s2.alias("s2"))
-
-    start = F.struct(F.lit(None).cast("string").alias("s1"), F.lit(None).cast("string").alias("s2"))
-    folded = F.aggregate("_steps", start, step)
-    return steps.select(key, folded["s1"].alias("phone_1"), folded["s2"].alias("phone_2"))
+    ship_package(marked.sparkSession)
+    carrying = marked.filter(F.col("phone_1").isNotNull() | F.col("phone_2").isNotNull()).select(
+        F.col(key).alias("k"), F.col(seq).alias("_seq"), F.col("_overwrites").alias("ow"), F.col("phone_1").alias("p1"), F.col("phone_2").alias("p2")
+    )
+    ordered = carrying.repartition("k").sortWithinPartitions("k", "_seq").drop("_seq")
+    folded = ordered.mapInPandas(_fold_phone_slots, "k string, phone_1 string, phone_2 string")
+    return folded.withColumnRenamed("k", key)
 
 
 def union_tags(records: DataFrame, key: str) -> DataFrame:
