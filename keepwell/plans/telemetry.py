@@ -227,3 +227,25 @@ SELECT TRY_CAST(j->>'id' AS INTEGER) AS id, j->>'name' AS name, j->>'carrier' AS
   TRY_CAST(j->>'updated_at' AS TIMESTAMPTZ) AS updated_at, TRY_CAST(j->>'uptime' AS DOUBLE) AS uptime
 FROM r
 """
+
+
+def _signal_field_sql(name: str) -> str:
+    kind = "VARCHAR" if name in ("created_at", "net_device") else "DOUBLE"
+    if name == "created_at":
+        return "TRY_CAST(j->>'created_at' AS TIMESTAMPTZ) AS created_at"
+    return f"TRY_CAST(j->>'{name}' AS {kind}) AS {name}"
+
+
+_SIGNAL_FIELDS = [*SIGNAL_COLUMNS, "created_at", "net_device", "uptime"]
+
+DAILY_SIGNAL_SQL = f"""
+WITH p AS (SELECT CAST(json_extract(body, '$.data') AS JSON[]) AS arr FROM telemetry_pages
+           WHERE endpoint = 'net_device_signal_samples' AND json_valid(body)),
+r AS (SELECT unnest(arr) AS j FROM p),
+t AS (SELECT DISTINCT {', '.join(_signal_field_sql(n) for n in _SIGNAL_FIELDS)} FROM r),
+s AS (SELECT *, TRY_CAST(nullif(regexp_extract(net_device, '([0-9]+)/$', 1), '') AS INTEGER) AS net_device_id FROM t)
+SELECT net_device_id, CAST(timezone('UTC', created_at) AS DATE) AS day,
+  {', '.join(f"round(avg({m}))::INTEGER AS {m}" if m in SIGNAL_INT_METRICS else f"avg({m}) AS {m}" for m in SIGNAL_COLUMNS)},
+  max(created_at) AS created_at, max(uptime) AS uptime
+FROM s WHERE net_device_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2
+"""

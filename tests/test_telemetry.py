@@ -10,6 +10,7 @@ CASES = [
     ("telemetry_records", T.run_telemetry_records, T.TELEMETRY_RECORDS_SQL),
     ("daily_usage", T.run_daily_usage, T.DAILY_USAGE_SQL),
     ("device_listing", T.run_device_listing, T.DEVICE_LISTING_SQL),
+    ("daily_signal", T.run_daily_signal, T.DAILY_SIGNAL_SQL),
 ]
 
 
