@@ -279,3 +279,12 @@ def run_load_timecards(spark: SparkSession, root: str, warehouse: str | None = N
     tables = load_timecards(_responses_table(spark, root), empty_time_off(spark), empty_balances(spark), stage=stage)
     stored = {name: write_table(df, f"{base}/{name}") for name, df in tables.items()}
     return stored["timecards"]
+
+
+# The same results stated in SQL (DuckDB dialect), used by the tests to check the jobs above.
+
+EMPLOYEE_ROSTER_SQL = """
+WITH c AS (SELECT unnest(json_extract_string(body, '$.TimeCards[*].Employee.EmployeeCode')) AS employee_number
+           FROM timecard_responses WHERE endpoint = 'timecards' AND json_valid(body))
+SELECT DISTINCT employee_number FROM c WHERE employee_number IS NOT NULL
+"""

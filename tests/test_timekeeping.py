@@ -113,3 +113,11 @@ def test_purge_refuses_empty_roster(spark):
     empty = spark.createDataFrame([], "employee_number string")
     with pytest.raises(ValueError):
         K.purge_unlisted(stored, empty, "employee_number", "date", K.F.lit(dt.date(2026, 12, 13)), K.F.lit(dt.date(2026, 12, 26)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_roster_matches_sql(spark, data_root, folder):
+    from tests.oracle import assert_same
+
+    root = f"{data_root}/{folder}"
+    assert_same(K.run_employee_roster(spark, root), root, K.EMPLOYEE_ROSTER_SQL)
