@@ -27,6 +27,16 @@ _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _CODES_LOWER = _CODES[_LOWER]
 
+# Kinds of characters by bit: other ASCII signs, capitals, digits, signs one by one,
+# and small letters with everything outside ASCII.
+_SINGLE_SIGNS = ".,!?:;|#$%&*<>{}()-\"'/"
+SIGNS = np.ones(256, np.uint32)
+SIGNS[65:91] = 2
+SIGNS[48:58] = 4
+for _i, _sign in enumerate(_SINGLE_SIGNS):
+    SIGNS[ord(_sign)] = 8 << _i
+SIGNS[97:123] = SIGNS[128:] = 8 << len(_SINGLE_SIGNS)
+
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -37,6 +47,7 @@ class Words(NamedTuple):
     first: int
     hashes: np.ndarray
     bounds: np.ndarray  # words of text i: hashes[bounds[i] : bounds[i + 1]]
+    signs: np.ndarray | None = None  # bits of SIGNS: the kinds of characters in each word
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -73,10 +84,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets.astype(np.int64)
 
 
-def hash_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def hash_words(column: pa.Array, lower: bool = False, signs: bool = False) -> Iterator[Words]:
     """The word hashes of every text of ``column``, some texts at a time, in order.
 
-    ``lower`` reads A-Z as a-z. A text longer than a chunk is hashed on its own.
+    ``lower`` reads A-Z as a-z; ``signs`` adds the kinds of characters of each word.
+    A text longer than a chunk is hashed on its own.
     """
     data, offsets = text_buffers(column)
     first, n = 0, len(offsets) - 1
@@ -85,14 +97,14 @@ def hash_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         last = min(last, n)
         ends = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
-        yield Words(first, *_hash_part(part, ends, _CODES_LOWER if lower else _CODES))
+        yield Words(first, *_hash_part(part, ends, _CODES_LOWER if lower else _CODES, signs))
         first = last
 
 
-def _hash_part(part: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_part(part: np.ndarray, ends: np.ndarray, codes: np.ndarray, signs: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     size = len(part)
     if not size:
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64), np.zeros(0, np.uint32)
     inside = np.zeros(size + 2, bool)
     inside[1:-1] = ~SPACE[part]
     begins = inside[1:-1] & ~inside[:-2]
@@ -105,7 +117,8 @@ def _hash_part(part: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[n
     total = np.zeros(size + 1, np.uint64)
     np.cumsum(codes[part] * powers[:size], out=total[1:])
     hashes = mix((total[ends_at] - total[starts]) * inverses[starts])
-    return hashes, np.searchsorted(starts, ends)
+    kinds = np.bitwise_or.reduceat(np.where(inside[1:-1], SIGNS[part], np.uint32(0)), starts) if signs and len(starts) else None
+    return hashes, np.searchsorted(starts, ends), kinds
 
 
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
