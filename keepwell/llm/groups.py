@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepwell.llm.components import Forest, connected_components
 
 # Texts of one block; larger groups are compared in pairs of blocks.
 BLOCK_TEXTS = 1000
+# Bits that tell which ids may be in a group; a fixed 2 MiB, whatever their number.
+MEMBER_BITS = 1 << 24
 
 
 def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +69,32 @@ def _compared(linked: Callable[[list[str | None]], Iterator[tuple[int, int]]]) -
     return run
 
 
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(MEMBER_BITS))
+
+
+def _held(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            yield batch.filter(pa.array((bits[slots >> 3] >> (slots & 7)) & 1 == 1)).select([0, 1])
+
+    return run
+
+
+def possible_members(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` may be in ``groups``, so that most others are
+    not shuffled to find out. No member is lost; some others stay, more of them the more
+    members there are."""
+    slots = groups.select((_slot("node") + 1).alias("slot"))
+    maps = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bits = np.zeros(MEMBER_BITS >> 3, np.uint8)
+    for row in maps.toLocalIterator():
+        own = np.frombuffer(row.bits, np.uint8)
+        bits[(row.part - 1) * len(own) : row.part * len(own)] = own
+    return texts.select("id", "text", _slot("id").alias("slot")).mapInArrow(_held(bits), "id long, text string")
+
+
 def links_within_groups(groups: DataFrame, texts: DataFrame, linked: Callable[[list[str | None]], Iterator[tuple[int, int]]]) -> DataFrame:
     """Links between the texts of each group: columns ``a, b``.
 
@@ -79,7 +107,7 @@ def links_within_groups(groups: DataFrame, texts: DataFrame, linked: Callable[[l
     sized = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK_TEXTS)).cast("int").alias("blocks"))
     own = (F.abs(F.xxhash64("node")) % F.col("blocks")).cast("int")
     members = groups.join(sized, "component").select("component", F.col("node").alias("id"), "blocks", own.alias("own"))
-    placed = members.join(texts.select("id", "text"), "id").dropDuplicates(["id"])
+    placed = members.join(possible_members(groups, texts), "id").dropDuplicates(["id"])
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "text")
     keys = ["component", "low", "high"]
