@@ -173,7 +173,7 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_LI
     """
     found = repeated_lines(docs, edits, min_chars, id_column, text_column)
     found = found.select(F.col("doc_id").alias("_repeated_doc"), F.col("positions").alias("_repeated_lines"))
-    joined = docs.drop("removed_lines").join(found, F.col(id_column) == F.col("_repeated_doc"), "left")
+    joined = docs.drop("removed_lines").join(found.hint("merge"), F.col(id_column) == F.col("_repeated_doc"), "left")
     left = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_repeated_lines", i))
     text = F.when(F.col("_repeated_lines").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
     removed = F.coalesce(F.size("_repeated_lines"), F.lit(0)).cast("long")
