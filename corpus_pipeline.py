@@ -27,7 +27,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that importance resampling keeps, given those labelled as good."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return docs.join(resample(docs, good).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(resample(docs, good).where("kept").select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,13 +41,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group whose five-word shingles are at least 80 % alike."""
     first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them, shuffled within output shards."""
     taken = mix_sources(docs).where("copy IS NOT NULL").select("doc_id", "shard", "position")
-    return docs.join(taken, "doc_id").repartition(SHARDS, "shard").sortWithinPartitions("shard", "position").select(docs.columns)
+    return docs.join(taken.hint("merge"), "doc_id").repartition(SHARDS, "shard").sortWithinPartitions("shard", "position").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
