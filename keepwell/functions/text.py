@@ -114,21 +114,3 @@ def file_date(report_file: Column | str) -> Column:
     file name (``movements_20260105_0600.csv``); NULL when absent or invalid."""
     digits = F.regexp_extract(_col(report_file), r"\A[^_]*_(\d{8})", 1)
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
-
-
-def format_text(template: str, *cols: Column | str) -> Column:
-    """Fills the numbered slots ``$0`` .. ``$9`` of ``template`` with the columns;
-    NULL and slots without a column become empty text."""
-    import re
-
-    parts: list[Column] = []
-    pos = 0
-    for m in re.finditer(r"\$(\d)", template):
-        if m.start() > pos:
-            parts.append(F.lit(template[pos:m.start()]))
-        i = int(m.group(1))
-        parts.append(F.coalesce(_col(cols[i]).cast("string"), F.lit("")) if i < len(cols) else F.lit(""))
-        pos = m.end()
-    if pos < len(template):
-        parts.append(F.lit(template[pos:]))
-    return F.concat(*parts) if parts else F.lit("")

@@ -184,7 +184,8 @@ def merge_phone_slots(marked: DataFrame, key: str, seq: str) -> DataFrame:
     The slot rule depends on order, so it is a fold: records are partitioned by
     contact, sorted by arrival within each partition, and folded as they stream
     through the task, carrying only the current contact's two slots. Records
-    without phones change nothing and are dropped first. A contact with very many
+    without phones change nothing and are left out of the fold; a contact with no
+    phone at all has two empty slots. A contact with very many
     records therefore costs time in one task, but never memory.
     """
     from keepwell.session import ship_package
@@ -195,7 +196,7 @@ def merge_phone_slots(marked: DataFrame, key: str, seq: str) -> DataFrame:
     )
     ordered = carrying.repartition("k").sortWithinPartitions("k", "_seq").drop("_seq")
     folded = ordered.mapInPandas(_fold_phone_slots, "k string, phone_1 string, phone_2 string")
-    return folded.withColumnRenamed("k", key)
+    return marked.select(key).distinct().join(folded.withColumnRenamed("k", key), key, "left")
 
 
 def union_tags(records: DataFrame, key: str) -> DataFrame:

@@ -188,7 +188,7 @@ def exception_digest(findings: DataFrame) -> DataFrame:
     )
     per_row = findings.select("assignee_email", "assignee_name", F.struct((-F.col("id")).alias("k"), F.col("pos"), row_html.alias("html")).alias("r"))
     grouped = per_row.groupBy("assignee_email").agg(
-        F.first("assignee_name", ignorenulls=True).alias("assignee_name"),
+        F.max("assignee_name").alias("assignee_name"),
         F.count(F.lit(1)).alias("findings"),
         F.array_sort(F.collect_list("r")).alias("rows"),
     )

@@ -82,7 +82,7 @@ def test_merges_equal_sequential_model(spark, data_root, folder):
 
     got_phones = {r.email_key: [r.phone_1, r.phone_2] for r in C.run_merge_phone_slots(spark, root).collect()}
     for key, s in phones.items():
-        assert got_phones.get(key, [None, None]) == s, key
+        assert got_phones[key] == s, key
 
     got_companies = {r.company_key: (r.name, r.source, r.contacts) for r in C.run_split_companies(spark, root).collect()}
     assert got_companies == companies

@@ -19,7 +19,6 @@ def test_text_functions(spark):
     assert one(spark, text.resource_id("x"), "https://h/api/v2/net_devices/123/") == 123
     assert one(spark, text.resource_id("x"), "https://h/api/v2/net_devices/123") is None
     assert one(spark, text.safe_name("x"), " Router #1: main/β ") == "Router _1_ main_β"
-    assert one(spark, text.format_text("$1, $0 ($2)", F.col("x"), F.lit("Last"), F.lit(None)), "First") == "Last, First ()"
     assert one(spark, text.compact_values(F.lit("1"), F.lit(""), F.col("x"), F.lit("1")), None) == ["1"]
     assert one(spark, text.trim_controls("x"), "\t AB-1 \x01") == "AB-1"
 
