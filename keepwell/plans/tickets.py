@@ -19,8 +19,8 @@ from keepwell.functions.html import escape_html
 from keepwell.functions.text import trim_controls
 from keepwell.operators.keys import latest_per_key, top_k_per_group
 from keepwell.plans.accounting import current_job_records
-from keepwell.session import ship_package
-from keepwell.sources.tables import read_table
+from keepwell.session import scratch_path, ship_package
+from keepwell.sources.tables import read_table, write_table
 
 # The custom field holding the typed job reference, and the company's own
 # organisation, whose members count as staff.
@@ -236,7 +236,11 @@ def run_suggest_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return audit_tickets(read_table(spark, root, "tickets"), read_table(spark, root, "help_users"), read_table(spark, root, "source_jobs"))["findings"]
+    """Stores the findings and the digest of each assignee, and returns the findings."""
+    base = scratch_path(spark, "audit-tickets")
+    tables = audit_tickets(read_table(spark, root, "tickets"), read_table(spark, root, "help_users"), read_table(spark, root, "source_jobs"))
+    stored = {name: write_table(table, f"{base}/{name}") for name, table in tables.items()}
+    return stored["findings"]
 
 
 def run_exception_digest(spark: SparkSession, root: str) -> DataFrame:
