@@ -40,7 +40,7 @@ def groups_by_mark(marks: DataFrame) -> DataFrame:
     ``marks`` has the bigint columns ``mark`` and ``id``. A mark shared by very many
     ids costs one link for each of them, not one for each pair.
     """
-    ordered = marks.select("mark", "id").repartition("mark").sortWithinPartitions("mark", "id")
+    ordered = marks.select("mark", "id").repartition("mark").sortWithinPartitions("mark")
     return connected_components(ordered.mapInArrow(_to_first, "a long, b long"))
 
 
@@ -77,7 +77,9 @@ def _held(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = batch.column(2).to_numpy()
-            yield batch.filter(pa.array((bits[slots >> 3] >> (slots & 7)) & 1 == 1)).select([0, 1])
+            held = np.flatnonzero((bits[slots >> 3] >> (slots & 7)) & 1)
+            _, once = np.unique(batch.column(0).to_numpy()[held], return_index=True)
+            yield batch.select([0, 1]).take(pa.array(held[once]))
 
     return run
 
@@ -85,7 +87,7 @@ def _held(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 def possible_members(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose ``id`` may be in ``groups``, so that most others are
     not shuffled to find out. No member is lost; some others stay, more of them the more
-    members there are."""
+    members there are. Repeats of an id within a batch go."""
     slots = groups.select((_slot("node") + 1).alias("slot"))
     maps = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     bits = np.zeros(MEMBER_BITS >> 3, np.uint8)

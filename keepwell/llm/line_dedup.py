@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from keepwell.sources.tables import read_table, write_table
 # shorter lines are left alone.
 MAX_EDITS = 2
 MIN_LINE_CHARS = 40
+# Characters hashed together; keeps the working arrays at a few megabytes.
+CHUNK_CHARS = 1 << 19
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -82,35 +86,45 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(rows[edits] >> (size - len(b) + edits) & 1)
 
 
+@lru_cache(1 << 14)
+def _cuts(length: int, edits: int) -> np.ndarray:
+    """Start, end and kind of every probe of a line; kinds differ by segment and by the
+    length of the line that owns it. A line's own segments are among its probes."""
+    rows = np.array(probes(length, edits), np.int64).reshape(-1, 4)
+    return np.stack([rows[:, 2], rows[:, 2] + rows[:, 3], rows[:, 0] * (edits + 1) + rows[:, 1]])
+
+
 def _marks(edits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A mark per segment of each line, and per place where it can hold a segment of
-    another line. ``probe`` tells the second kind."""
-    plans: dict[int, tuple[np.ndarray, ...]] = {}
-
-    def plan(length: int) -> tuple[np.ndarray, ...]:
-        if length not in plans:
-            own = [(length, i, at, size, 0) for i, (at, size) in enumerate(segments(length, edits))]
-            rows = np.array(own + [(*p, 1) for p in probes(length, edits)], np.int64)
-            kinds = (rows[:, 0] * (edits + 1) + rows[:, 1]).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-            plans[length] = rows[:, 2], rows[:, 2] + rows[:, 3], kinds, rows[:, 4].astype(bool)
-        return plans[length]
+    """A mark for each place where a line can hold a segment of another line: ``mark,
+    id``. Lines that a batch repeats are marked once."""
+
+    def marked(lines: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
+        powers, inverses = power_tables(len(codes) + 1)
+        total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(powers[: len(codes)] * (codes + np.uint64(0x632BE59BD9B4E019)), out=total[1:])
+        lengths, which = np.unique(sizes, return_inverse=True)
+        plans = [_cuts(int(length), edits) for length in lengths]
+        counts = np.array([p.shape[1] for p in plans])
+        own = counts[which]
+        row = np.arange(own.sum()) + np.repeat((np.cumsum(counts) - counts)[which] - (np.cumsum(own) - own), own)
+        start, end, kind = np.concatenate(plans, axis=1)[:, row]
+        first = np.repeat(np.cumsum(sizes) - sizes, own)
+        parts = (total[first + end] - total[first + start]) * inverses[first + start]
+        marks = mix(parts + kind.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        return pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(np.repeat(ids, own))], ["mark", "id"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts, flags = [], [], []
-            for own, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                codes = np.frombuffer(line.encode("utf-32-le"), np.uint32)
-                powers, inverses = power_tables(len(codes))
-                total = np.zeros(len(codes) + 1, np.uint64)
-                np.cumsum(powers[: len(codes)] * (codes + np.uint64(0x632BE59BD9B4E019)), out=total[1:])
-                start, end, kinds, probe = plan(len(codes))
-                parts.append((total[end] - total[start]) * inverses[start] + kinds)
-                flags.append(probe)
-                ids.append(own)
-            if ids:
-                owners = np.repeat(np.array(ids, np.int64), [len(p) for p in parts])
-                marks = mix(np.concatenate(parts)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(np.concatenate(flags)), pa.array(owners)], ["mark", "probe", "id"])
+            ids, at = np.unique(batch.column(0).to_numpy(), return_index=True)
+            lines = batch.column(1).take(pa.array(at))
+            sizes = pc.utf8_length(lines).to_numpy().astype(np.int64)
+            ends = np.cumsum(sizes)
+            first = 0
+            while first < len(ids):
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + CHUNK_CHARS, "right")))
+                yield marked(lines[first:last], ids[first:last], sizes[first:last])
+                first = last
 
     return run
 
@@ -153,7 +167,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     lines = lines.where(F.length("text") >= min_chars).select("doc_id", "position", F.xxhash64("text").alias("id"), "text")
     places = write_table(lines.select("doc_id", "position", "id"), f"{base}/places")
 
-    marks = lines.select("id", "text").mapInArrow(_marks(edits), "mark long, probe boolean, id long")
+    marks = lines.select("id", "text").mapInArrow(_marks(edits), "mark long, id long")
     close = write_table(groups_by_mark(marks), f"{base}/groups")
     near = connected_components(links_within_groups(close, lines, _linked_lines(edits)))
 
