@@ -55,15 +55,34 @@ def probes(length: int, edits: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
+def _same_start(a: str, b: str) -> int:
+    """How many characters two texts share at their start."""
+    low, high = 0, min(len(a), len(b))
+    if a[:high] == b[:high]:
+        return high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle
+    return low
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether two texts are at most ``edits`` insertions, deletions or replacements apart.
 
     Bit-parallel (Shift-And over the band): after each character of ``b``, word k has
     bit i set when that many characters of ``a``, moved by the diagonal, are matched
-    with k edits. Only the ``2 * edits + 1`` diagonals near the middle are kept.
+    with k edits. Only the ``2 * edits + 1`` diagonals near the middle are kept. What the
+    texts share at their start and end is left out first, which changes no distance.
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    start = _same_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _same_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
     band = (1 << 2 * edits + 1) - 1
     # bit d of a row: a[: j - edits + d] and b[:j] are at most k edits apart
     rows = [sum(1 << d for d in range(edits, edits + k + 1)) for k in range(edits + 1)]
@@ -130,20 +149,29 @@ def _marks(edits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def _linked_lines(edits: int) -> Callable[[list[str | None]], Iterator[tuple[int, int]]]:
-    """Pairs of lines within ``edits``, looked up by their segments."""
+    """Pairs of lines within ``edits``, looked up by their segments: enough of them to
+    connect each group. Sets of lines are whole numbers with a bit per line."""
 
     def linked(lines: list[str | None]) -> Iterator[tuple[int, int]]:
-        held: dict[tuple[int, int, str], list[int]] = defaultdict(list)
+        held: dict[tuple[int, int, str], int] = defaultdict(int)
         forest = Forest()
+        members = [1 << i for i in range(len(lines))]  # by the first line of a group
         for i in sorted(range(len(lines)), key=lambda i: len(lines[i])):
-            line = lines[i]
+            line, met = lines[i], 0
             for length, part, at, size in probes(len(line), edits):
-                for j in held.get((length, part, line[at : at + size]), ()):
-                    if forest.find(i) != forest.find(j) and within_edits(lines[j], line, edits):
-                        forest.join(i, j)
-                        yield j, i
+                met |= held.get((length, part, line[at : at + size]), 0)
+            while met:
+                j = met.bit_length() - 1
+                if within_edits(lines[j], line, edits):
+                    groups = members[forest.find(i)] | members[forest.find(j)]
+                    forest.join(i, j)
+                    members[forest.find(i)] = groups
+                    met &= ~groups
+                    yield j, i
+                else:
+                    met ^= 1 << j
             for part, (at, size) in enumerate(segments(len(line), edits)):
-                held[len(line), part, line[at : at + size]].append(i)
+                held[len(line), part, line[at : at + size]] |= 1 << i
 
     return linked
 
