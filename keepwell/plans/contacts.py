@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwell.functions.text import compact_values, normalize_phone, strip_non_ascii
+from keepwell.session import scratch_path, ship_package
 from keepwell.sources.tables import read_table, write_table
 
 # Source priority of contact systems, compared ignoring case; others rank 0.
@@ -188,7 +189,7 @@ def merge_phone_slots(marked: DataFrame, key: str, seq: str) -> DataFrame:
     phone at all has two empty slots. A contact with very many
     records therefore costs time in one task, but never memory.
     """
-    from keepwell.session import ship_package
+    from keepwell.session import scratch_path, ship_package
 
     ship_package(marked.sparkSession)
     carrying = marked.filter(F.col("phone_1").isNotNull() | F.col("phone_2").isNotNull()).select(
@@ -230,6 +231,12 @@ def split_companies(marked: DataFrame, merged: DataFrame, key: str, seq: str) ->
     )
 
 
+def link_companies(contacts: DataFrame, companies: DataFrame) -> DataFrame:
+    """``contacts`` with the ``company_id`` of their company, NULL without one."""
+    ids = companies.select(F.col("company_key").alias("_ck"), "company_id")
+    return contacts.join(ids, F.lower(contacts["company"]) == F.col("_ck"), "left").drop("_ck")
+
+
 def contact_records_keyed(records: DataFrame) -> DataFrame:
     return records.withColumn("email_key", F.lower("email"))
 
@@ -280,9 +287,7 @@ def build_contacts(records: DataFrame, members: DataFrame, as_of: Column, curate
     merged = merge_contacts(contact_records_keyed(from_records.unionByName(from_members)), seq="order", stage=stage)
     companies = merged["companies"]
     contacts = merged["contacts"]
-    linked = contacts.join(
-        companies.select(F.col("company_key").alias("_ck"), "company_id"), F.lower(contacts["company"]) == F.col("_ck"), "left"
-    ).drop("_ck")
+    linked = link_companies(contacts, companies)
     contact_tags = contacts.select("email_key", F.explode("tags").alias("tag"))
     return {"contacts": contacts, "contacts_linked": linked, "companies": companies, "contact_tags": contact_tags}
 
@@ -324,13 +329,19 @@ def run_contact_tag_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_split_companies(spark: SparkSession, root: str) -> DataFrame:
-    return _merged(spark, root)["companies"].select("company_key", "name", "source", "contacts")
+    """Stores the companies with their ids, and which contact belongs to which; returns
+    the companies."""
+    records = contact_records_keyed(read_table(spark, root, "contact_records"))
+    base = scratch_path(spark, "companies")
+    marked = write_table(mark_overwrites(records, "email_key", "seq"), f"{base}/marked")
+    merged = write_table(merge_by_priority(marked, "email_key", "seq", MERGED_FIELDS), f"{base}/merged")
+    companies = write_table(split_companies(marked, merged, "email_key", "seq"), f"{base}/companies")
+    write_table(link_companies(merged, companies).select("email_key", "company_id"), f"{base}/contact_companies")
+    return companies.select("company_key", "name", "source", "contacts")
 
 
 def run_build_contacts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Builds and writes the contact, company and contact-tag tables; returns the contacts."""
-    from keepwell.session import scratch_path
-
     base = warehouse or scratch_path(spark, "contacts")
     def stage(df: DataFrame, name: str) -> DataFrame:
         return write_table(df, f"{base}/staged/{name}")

@@ -20,7 +20,7 @@ from keepwell.functions.text import trim_controls
 from keepwell.operators.keys import latest_per_key, top_k_per_group
 from keepwell.plans.accounting import current_job_records
 from keepwell.session import scratch_path, ship_package
-from keepwell.sources.tables import read_table, write_table
+from keepwell.sources.tables import read_table, write_tables
 
 # The custom field holding the typed job reference, and the company's own
 # organisation, whose members count as staff.
@@ -162,43 +162,38 @@ def audit_findings(enriched: DataFrame, unknown: DataFrame, suggestions: DataFra
 
 
 def exception_digest(findings: DataFrame) -> DataFrame:
-    """One HTML fragment per assignee listing their tickets newest first, each
-    unknown token with its suggestions. Subjects and names are escaped, and
-    characters outside ASCII are written as numeric character references."""
-    def cell(c: Column) -> Column:
-        return F.concat(F.lit("<td>"), c, F.lit("</td>"))
-
-    suggestion_rows = F.array_join(
-        F.transform(
-            "suggestions",
-            lambda s: F.concat(
-                F.lit("<tr><td>"), escape_html(s["job_id"]), F.lit("</td><td>"), escape_html(s["name"]), F.lit("</td><td>"),
-                F.when(s["active"], F.lit("Active")).otherwise(F.lit("Inactive")), F.lit("</td></tr>"),
-            ),
-        ),
-        "",
+    """One HTML fragment per assignee: a section per ticket, newest first, that names each
+    unknown code and the open jobs it may stand for, then closed ones. All text is escaped."""
+    def job(s: Column) -> Column:
+        return F.concat(F.lit("<b>"), escape_html(s["job_id"]), F.lit("</b> "), escape_html(s["name"]))
+
+    def jobs(label: str, wanted: Column) -> Column:
+        listed = F.array_join(F.transform(wanted, job), "; ")
+        return F.when(F.size(wanted) > 0, F.concat(F.lit(f"<br>{label}: "), listed)).otherwise("")
+
+    is_open = lambda s: F.coalesce(s["active"], F.lit(False))
+    line = F.concat(
+        F.lit("<p>No job is called <code>"), escape_html(F.col("token")), F.lit("</code>."),
+        jobs("Open jobs like it", F.filter("suggestions", is_open)),
+        jobs("Closed jobs like it", F.filter("suggestions", lambda s: ~is_open(s))),
+        F.lit("</p>"),
     )
-    row_html = F.concat(
-        F.lit("<tr>"),
-        cell(F.col("id").cast("string")),
-        cell(F.concat(escape_html(F.col("organization_id").cast("string")), F.lit("<hr>"), escape_html(F.col("subject")))),
-        cell(escape_html(F.col("token"))),
-        cell(F.concat(F.lit("<table>"), suggestion_rows, F.lit("</table>"))),
-        F.lit("</tr>"),
-    )
-    per_row = findings.select("assignee_email", "assignee_name", F.struct((-F.col("id")).alias("k"), F.col("pos"), row_html.alias("html")).alias("r"))
-    grouped = per_row.groupBy("assignee_email").agg(
+    tickets = findings.groupBy("assignee_email", "id").agg(
         F.max("assignee_name").alias("assignee_name"),
-        F.count(F.lit(1)).alias("findings"),
-        F.array_sort(F.collect_list("r")).alias("rows"),
+        F.max("subject").alias("subject"),
+        F.array_sort(F.collect_list(F.struct("pos", line.alias("html")))).alias("lines"),
+    )
+    section = F.concat(
+        F.lit("<section><h3>"), escape_html(F.coalesce("subject", F.lit("No subject"))), F.lit(" (ticket "), F.col("id").cast("string"), F.lit(")</h3>"),
+        F.array_join("lines.html", ""), F.lit("</section>"),
     )
-    html = F.concat(
-        F.lit("<h2>Unknown job references for "), escape_html(F.col("assignee_name")), F.lit("</h2><table>"),
-        F.lit("<tr><th>Ticket</th><th>Details</th><th>Unknown job</th><th>Suggestions</th></tr>"),
-        F.array_join(F.transform("rows", lambda r: r["html"]), ""),
-        F.lit("</table>"),
+    digests = tickets.groupBy("assignee_email").agg(
+        F.max("assignee_name").alias("assignee_name"),
+        F.sum(F.size("lines")).alias("findings"),
+        F.array_sort(F.collect_list(F.struct((-F.col("id")).alias("newest"), section.alias("html")))).alias("sections"),
     )
-    return grouped.select("assignee_email", "assignee_name", "findings", html.alias("html"))
+    greeting = F.concat(F.lit("<p>"), escape_html(F.col("assignee_name")), F.lit(", please correct the job codes of these tickets.</p>"))
+    return digests.select("assignee_email", "assignee_name", "findings", F.concat(greeting, F.array_join("sections.html", "")).alias("html"))
 
 
 def audit_tickets(tickets: DataFrame, users: DataFrame, jobs: DataFrame) -> dict[str, DataFrame]:
@@ -239,8 +234,7 @@ def run_audit_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Stores the findings and the digest of each assignee, and returns the findings."""
     base = scratch_path(spark, "audit-tickets")
     tables = audit_tickets(read_table(spark, root, "tickets"), read_table(spark, root, "help_users"), read_table(spark, root, "source_jobs"))
-    stored = {name: write_table(table, f"{base}/{name}") for name, table in tables.items()}
-    return stored["findings"]
+    return write_tables(tables, base)["findings"]
 
 
 def run_exception_digest(spark: SparkSession, root: str) -> DataFrame:

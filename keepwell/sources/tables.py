@@ -23,3 +23,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_tables(tables: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Store every table as its own folder under ``base``; returns the stored tables."""
+    return {name: write_table(table, f"{base}/{name}") for name, table in tables.items()}

@@ -81,3 +81,4 @@ def test_digest_escapes_markup(spark):
     )
     html = T.exception_digest(findings).collect()[0].html
     assert "Zo&#235; &lt;Admin&gt;" in html and "Pump &amp; &quot;valve&quot;" in html and "Job &lt;1&gt;" in html
+    assert html.index("Job &lt;1&gt;") > html.index("AB-9") and "Closed" not in html
