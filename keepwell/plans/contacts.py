@@ -189,8 +189,6 @@ def merge_phone_slots(marked: DataFrame, key: str, seq: str) -> DataFrame:
     phone at all has two empty slots. A contact with very many
     records therefore costs time in one task, but never memory.
     """
-    from keepwell.session import scratch_path, ship_package
-
     ship_package(marked.sparkSession)
     carrying = marked.filter(F.col("phone_1").isNotNull() | F.col("phone_2").isNotNull()).select(
         F.col(key).alias("k"), F.col(seq).alias("_seq"), F.col("_overwrites").alias("ow"), F.col("phone_1").alias("p1"), F.col("phone_2").alias("p2")
