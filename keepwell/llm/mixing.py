@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def chance(seed: int, *keys: Column | str) -> Column:
     return (F.xxhash64(F.lit(seed), *keys).bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` stated once however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> Column:
     """How many of ``drawn`` items, taken without return from ``total`` of which
     ``marked`` are marked, are marked, for a uniform chance ``u``.
@@ -31,37 +38,48 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> C
     Walks from the likeliest count up and then down; each probability follows from its
     neighbour, relative to the likeliest, so nothing overflows.
     """
-    rest = total - marked - drawn
-    low, high = F.greatest(F.lit(0).cast("long"), -rest), F.least(marked, drawn)
-    peak = F.least(high, F.greatest(low, F.floor((drawn + 1) * (marked + 1) / (total + 2))))
     none = F.expr("CAST(array() AS array<bigint>)")
-    up = F.when(high > peak, F.sequence(peak + 1, high)).otherwise(none)
-    down = F.when(low < peak, F.sequence(peak - 1, low, F.lit(-1).cast("long"))).otherwise(none)
 
-    def rise(x: Column) -> Column:
-        return (marked - x + 1) * (drawn - x + 1) / (x * (rest + x)).cast("double")
+    def rise(v: Column, x: Column) -> Column:
+        return (v["marked"] - x + 1) * (v["drawn"] - x + 1) / (x * (v["rest"] + x)).cast("double")
 
-    def fall(x: Column) -> Column:
-        return (x + 1) * (rest + x + 1) / ((marked - x) * (drawn - x)).cast("double")
+    def fall(v: Column, x: Column) -> Column:
+        return (x + 1) * (v["rest"] + x + 1) / ((v["marked"] - x) * (v["drawn"] - x)).cast("double")
 
-    def weigh(values: Column, ratio) -> Column:
+    def weigh(values: Column, v: Column, ratio: Callable[[Column, Column], Column]) -> Column:
         start = F.struct(F.lit(1.0).alias("p"), F.lit(0.0).alias("sum"))
-        step = lambda s, x: F.struct((s["p"] * ratio(x)).alias("p"), (s["sum"] + s["p"] * ratio(x)).alias("sum"))
+
+        def step(s: Column, x: Column) -> Column:
+            return bound(s["p"] * ratio(v, x), lambda p: F.struct(p.alias("p"), (s["sum"] + p).alias("sum")))
+
         return F.aggregate(values, start, step, lambda s: s["sum"])
 
-    def seek(values: Column, ratio, left: Column) -> Column:
+    def seek(values: Column, v: Column, ratio: Callable[[Column, Column], Column], left: Column) -> Column:
         start = F.struct(F.lit(1.0).alias("p"), left.alias("left"), F.lit(-1).cast("long").alias("at"))
 
         def step(s: Column, x: Column) -> Column:
-            p = s["p"] * ratio(x)
-            return F.struct(p.alias("p"), (s["left"] - p).alias("left"), F.when((s["at"] < 0) & (s["left"] < p), x).otherwise(s["at"]).alias("at"))
+            found = lambda p: F.when((s["at"] < 0) & (s["left"] < p), x).otherwise(s["at"])
+            return bound(s["p"] * ratio(v, x), lambda p: F.struct(p.alias("p"), (s["left"] - p).alias("left"), found(p).alias("at")))
 
         return F.aggregate(values, start, step, lambda s: s["at"])
 
-    above = weigh(up, rise)
-    goal = u * (above + weigh(down, fall) + 1)
-    found = F.when(goal < 1, peak).when(goal < 1 + above, seek(up, rise, goal - 1)).otherwise(seek(down, fall, goal - 1 - above))
-    return F.when(found < 0, peak).otherwise(found)
+    def limits(v: Column) -> Column:
+        low, high = F.greatest(F.lit(0).cast("long"), -v["rest"]), F.least(v["marked"], v["drawn"])
+        peak = F.least(high, F.greatest(low, F.floor((v["drawn"] + 1) * (v["marked"] + 1) / (v["total"] + 2))))
+        return F.struct(low.alias("low"), high.alias("high"), peak.alias("peak"))
+
+    def draw(v: Column, at: Column) -> Column:
+        up = F.when(at["high"] > at["peak"], F.sequence(at["peak"] + 1, at["high"])).otherwise(none)
+        down = F.when(at["low"] < at["peak"], F.sequence(at["peak"] - 1, at["low"], F.lit(-1).cast("long"))).otherwise(none)
+
+        def choose(above: Column) -> Column:
+            goal = v["u"] * (above + weigh(down, v, fall) + 1)
+            return bound(goal, lambda g: F.when(g < 1, at["peak"]).when(g < 1 + above, seek(up, v, rise, g - 1)).otherwise(seek(down, v, fall, g - 1 - above)))
+
+        return bound(bound(weigh(up, v, rise), choose), lambda found: F.when(found < 0, at["peak"]).otherwise(found))
+
+    given = F.struct(total.alias("total"), marked.alias("marked"), drawn.alias("drawn"), (total - marked - drawn).alias("rest"), u.alias("u"))
+    return bound(given, lambda v: bound(limits(v), lambda at: draw(v, at)))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -102,7 +120,8 @@ def shard_quotas(draws: DataFrame, shards: int, seed: int) -> DataFrame:
 
         def deal(state: Column, x: Column) -> Column:
             share = hypergeometric(state["total"], x, state["open"], chance(seed, "low", "wide", F.size(state["taken"])))
-            return F.struct((state["total"] - x).alias("total"), (state["open"] - share).alias("open"), F.concat(state["taken"], F.array(share)).alias("taken"))
+            left = lambda n: F.struct((state["total"] - x).alias("total"), (state["open"] - n).alias("open"), F.concat(state["taken"], F.array(n)).alias("taken"))
+            return bound(share, left)
 
         start = F.struct(total.alias("total"), F.floor(total / 2).alias("open"), F.expr("CAST(array() AS array<bigint>)").alias("taken"))
         half = node.withColumn("taken", F.aggregate("quotas", start, deal, lambda s: s["taken"]))
