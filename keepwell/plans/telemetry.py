@@ -8,6 +8,7 @@ week back on a first run), only for known devices, and keeps a year of history.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,22 +150,26 @@ def load_telemetry(spark: SparkSession, pages: DataFrame, stored_usage: DataFram
     }
 
 
-def commit_tables(tables: dict[str, DataFrame], warehouse: str, version: str) -> dict[str, DataFrame]:
+def commit_tables(tables: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
     """Writes every table of one refresh under a new version folder, and only after
     all succeeded records that version as current; a failure leaves the previous
-    version current."""
-    import os
-
+    version current. ``current_table`` reads what is current."""
+    version = f"v-{uuid.uuid4().hex}"
     stored = {name: write_table(df, f"{warehouse}/{version}/{name}") for name, df in tables.items()}
-    hadoop = tables[next(iter(tables))].sparkSession._jvm.org.apache.hadoop
-    conf = tables[next(iter(tables))].sparkSession._jsc.hadoopConfiguration()
-    pointer = hadoop.fs.Path(os.path.join(warehouse, "CURRENT"))
-    out = pointer.getFileSystem(conf).create(pointer, True)
+    spark = next(iter(tables.values())).sparkSession
+    pointer = spark._jvm.org.apache.hadoop.fs.Path(f"{warehouse}/CURRENT")
+    out = pointer.getFileSystem(spark._jsc.hadoopConfiguration()).create(pointer, True)
     out.write(bytearray(version.encode()))
     out.close()
     return stored
 
 
+def current_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """The table ``name`` of the last refresh that ``commit_tables`` completed."""
+    version = spark.read.text(f"{warehouse}/CURRENT").first().value
+    return spark.read.parquet(f"{warehouse}/{version}/{name}")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of source tables.
 
@@ -192,7 +197,7 @@ def run_load_telemetry(spark: SparkSession, root: str, warehouse: str | None = N
     base = warehouse or scratch_path(spark, "telemetry")
     as_of = F.lit(dt.datetime(2027, 1, 2, tzinfo=dt.timezone.utc))
     tables = load_telemetry(spark, read_table(spark, root, "telemetry_pages"), empty_usage(spark), empty_signal(spark), as_of)
-    return commit_tables(tables, base, "v00001")["usage"]
+    return commit_tables(tables, base)["usage"]
 
 
 # ---------------------------------------------------------------------------

@@ -61,12 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it is
-    used as is. Only when it is unset (a local run or a test) is a fresh local
-    folder created and set.
+    used as is. When it is unset, a local run gets a fresh local folder; on a cluster
+    that would scatter tables over machines, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     if not root:
         root = tempfile.mkdtemp(prefix="keepwell-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)

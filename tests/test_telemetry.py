@@ -49,3 +49,15 @@ def test_refresh_keeps_old_days_and_rebuilds_from_cutoff(spark, sf001):
         assert day >= dt.date(2026, 1, 1)
     before = {(r.net_device_id, r.day) for r in stored.filter(F.col("day") < F.lit(latest)).filter(F.col("day") >= F.lit(dt.date(2026, 1, 1))).collect()}
     assert before <= set(got)
+
+
+def test_failed_refresh_leaves_the_last_one_current(spark, tmp_path):
+    base = str(tmp_path)
+    T.commit_tables({"devices": spark.range(2), "usage": spark.range(3)}, base)
+    broken = spark.range(5).select(F.raise_error(F.lit("made up for this test")).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        T.commit_tables({"devices": spark.range(4), "usage": broken}, base)
+    assert T.current_table(spark, base, "devices").count() == 2
+    T.commit_tables({"devices": spark.range(6), "usage": spark.range(7)}, base)
+    assert T.current_table(spark, base, "devices").count() == 6
+    assert T.current_table(spark, base, "usage").count() == 7
