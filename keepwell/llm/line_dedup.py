@@ -18,10 +18,12 @@ from keepwell.llm.wordhash import mix, power_tables
 from keepwell.session import scratch_path, ship_package
 from keepwell.sources.tables import read_table, write_table
 
-# Edits that two lines may differ by, and the characters a line needs for that;
-# shorter lines are left alone.
+# Edits that two lines may differ by, and the characters a line needs for that; of
+# shorter lines only exact repeats count.
 MAX_EDITS = 2
 MIN_LINE_CHARS = 40
+# Lines without any letter or digit, such as a brace, are layout: short ones stay.
+HOLDS_WORD = r"[\p{L}\p{N}]"
 # Characters hashed together; keeps the working arrays at a few megabytes.
 CHUNK_CHARS = 1 << 19
 
@@ -179,10 +181,11 @@ def _linked_lines(edits: int) -> Callable[[list[str | None]], Iterator[tuple[int
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_LINE_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines to remove: ``doc_id, positions`` (line numbers from 0).
 
-    Lines of at least ``min_chars`` characters that are equal or at most ``edits``
-    insertions, deletions or replacements apart, directly or through others, are one
-    group; its first occurrence by document id and position stays, the others are
-    listed here. Documents without such lines have no row.
+    Equal lines are one group, and so are lines of at least ``min_chars`` characters that
+    are at most ``edits`` insertions, deletions or replacements apart, directly or through
+    others. The first occurrence of a group by document id and position stays, the others
+    are listed here. Shorter lines without a letter or digit are in no group. Documents
+    without repeated lines have no row.
 
     A line is cut into ``edits + 1`` segments. Of two lines that close, one holds a
     segment of the other unchanged and near its place, so lines meet by length and
@@ -192,9 +195,11 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     ship_package(spark)
     base = scratch_path(spark, "repeated-lines")
     lines = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("position", "text"))
-    lines = lines.where(F.length("text") >= min_chars).select("doc_id", "position", F.xxhash64("text").alias("id"), "text")
-    places = write_table(lines.select("doc_id", "position", "id"), f"{base}/places")
+    lines = lines.select("doc_id", "position", F.xxhash64("text").alias("id"), "text")
+    long = F.length("text") >= min_chars
+    places = write_table(lines.where(long | F.col("text").rlike(HOLDS_WORD)).select("doc_id", "position", "id"), f"{base}/places")
 
+    lines = lines.where(long)
     marks = lines.select("id", "text").mapInArrow(_marks(edits), "mark long, id long")
     close = write_table(groups_by_mark(marks), f"{base}/groups")
     near = connected_components(links_within_groups(close, lines, _linked_lines(edits)))

@@ -65,10 +65,10 @@ def test_similar_pairs_reuses_counts_exactly():
 
 def test_dedup_lines(spark):
     long = "this made up line is long enough to be compared with others"
-    rows = [(1, f"short\n{long}\nshort"), (2, long), (3, long.replace("made up", "made  up")), (4, None), (5, ""), (6, f"{long}!!!\nmore"), (7, "short\nshort")]
+    rows = [(1, f"short\n{long}\nshort"), (2, long), (3, long.replace("made up", "made  up")), (4, None), (5, ""), (6, f"{long}!!!\nmore"), (7, "short\nshort"), (8, "}\n\nshorn\n}\n")]
     docs = spark.createDataFrame([(i, t, 9) for i, t in rows], "doc_id long, text string, removed_lines int")
     got = {r.doc_id: (r.text, r.removed_lines) for r in dedup_lines(docs).collect()}
-    assert got == {1: (rows[0][1], 0), 2: ("", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: (rows[5][1], 0), 7: ("short\nshort", 0)}
+    assert got == {1: (f"short\n{long}", 1), 2: ("", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: (rows[5][1], 0), 7: ("", 2), 8: (rows[7][1], 0)}
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
