@@ -99,23 +99,81 @@ LICENSES = (
     ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
     ("zpl-2.1", "zope", "zope public licen[cs]e(?: 2 [01])?"),
 )
+# Words between two clauses of a licence text, such as names of holders.
+GAP = "(?: [^ ]++){0,250}?"
+_MIT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+_MIT_FILES = _MIT + " and associated documentation files(?: the software)?"
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+_BSD_ENDORSE = GAP + " endorse or promote products derived from this software without specific prior written permission"
+_GNU = "free software you can redistribute it and or modify it under the terms of the gnu "
+_FSF = " as published by the free software foundation (?:either )?version "
+
+# Licences by sentences of their own texts and standard notices: label, keyword, wording.
+# A longer wording covers a shorter one inside it, so variants include what they share.
+WORDINGS = (
+    ("0bsd", "with or without fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software is provided as is"),
+    ("agpl-3.0", "free software", _GNU + "affero general public license" + _FSF + "3"),
+    ("agpl-3.0", "network server software", "specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("apache-1.1", "end user documentation", "the end user documentation included with the redistribution if any must include the following acknowledge?ment"),
+    ("apache-2.0", "each contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|except as stated in this section patent) license"),
+    ("artistic-2.0", "standard version", "you are permitted to use the standard version and create and use modified versions for any purpose without restriction"),
+    ("blueoak-1.0.0", "each contributor", "each contributor licenses you to do everything with this software that would otherwise infringe that contributor s copyright in it"),
+    ("bsd-4-clause", "redistribution and use", _BSD + GAP + " all advertising materials mentioning features or use of this software must display the following acknowledge?ment" + _BSD_ENDORSE),
+    ("bsd-3-clause", "redistribution and use", _BSD + _BSD_ENDORSE),
+    ("bsd-2-clause", "redistribution and use", _BSD + GAP + " materials provided with the distribution this software is provided by"),
+    ("bsd", "redistribution and use", _BSD),
+    ("bsl-1.0", "permission is hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("busl-1.1", "non production use", "the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("cc0-1.0", "affirmer hereby", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("cddl-1.0", "subject to the terms", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("elastic-2.0", "managed service", "you may not provide the software to third parties as a hosted or managed service"),
+    ("fdl-1.3", "this document", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("gpl-2.0", "free software", _GNU + "general public license" + _FSF + "2"),
+    ("gpl-2.0", "freedom to share", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gpl-3.0", "free software", _GNU + "general public license" + _FSF + "3"),
+    ("gpl-3.0", "copyleft license", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("hpnd", "without fee", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("isc", "with or without fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl-2.1", "free software", _GNU + "lesser general public license" + _FSF + "2 1"),
+    ("lgpl-3.0", "free software", _GNU + "lesser general public license" + _FSF + "3"),
+    ("lgpl-3.0", "incorporates the terms", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("lppl-1.3c", "this work may be", "this work may be distributed and or modified under the conditions of the latex project public license"),
+    ("mit-0", "permission is hereby", _MIT_FILES + " to deal in the software without restriction" + GAP + " to permit persons to whom the software is furnished to do so the software is provided as is"),
+    ("ncsa", "permission is hereby", _MIT_FILES + " to deal with the software without restriction"),
+    ("mit", "permission is hereby", _MIT),
+    ("mit", "this permission notice", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ofl-1.1", "permission is hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("php-3.01", "php", "this product includes php software freely available from"),
+    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("psf-2.0", "psf", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("sspl-1.0", "service source code", "you must make the service source code available via network download to everyone at no charge"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("upl-1.0", "permission is hereby", "permission is hereby granted to any person obtaining a copy of this software associated documentation and or data"),
+    ("vim", "vim", "there are no restrictions on distributing unmodified copies of vim except that they must include this license text"),
+    ("wtfpl", "you just do what", "you just do what the fuck you want to"),
+    ("x11", "x consortium", "the name of the x consortium shall not be used in advertising or otherwise to promote the sale use or other dealings in this software"),
+    ("zlib", "altered source", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+)
 GRANT = "(?:licensed|released|distributed|published|available|provided|used) (?:only )?under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
 
 
 def signature_rules() -> list[Rule]:
-    """Every rule in order: identifier tags, grants, plain names, then the base phrases."""
+    """Every rule in order: identifier tags, grants and licence texts, plain names, then the
+    base phrases."""
     tags = [Rule(name, 0, "spdx", "spdx licen[cs]e identifier " + name.replace("-", " ").replace(".", " ")) for name in dict.fromkeys(x[0] for x in LICENSES)]
     grants = [Rule(name, 1, keyword, GRANT + pattern) for name, keyword, pattern in LICENSES]
+    wordings = [Rule(name, 1, keyword, pattern) for name, keyword, pattern in WORDINGS]
     names = [Rule(name, 2, keyword, pattern) for name, keyword, pattern in LICENSES]
-    return [*tags, *grants, *names, *BASE_PHRASES]
+    return [*tags, *grants, *wordings, *names, *BASE_PHRASES]
 
 
 # How sure a statement is, by tier.
 TIER_SCORES = (1.0, 0.9, 0.6, 0.5)
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Every rule's matches hold one of these; texts without them are not looked at further.
-HINT = r"(?i)licen[cs]e|rights|cc0|cc[^0-9a-z]|gpl|bsd|cecill|wtfpl|public|historical|mit no|spdx"
 MARK = "\x01"
 STATEMENTS = "array<struct<first:int,last:int,label:string,tier:int,base:boolean>>"
 
@@ -161,22 +219,20 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, id_column: s
     another of the same or an earlier tier is left out unless its rule is a base rule.
     NULL and empty texts have no words and no statements. Other columns are not read.
 
-    Only texts that hold a hint are searched, and there only with the rules whose
-    keyword occurs.
+    A text is searched only with the rules whose keyword its words hold.
     """
     rules = signature_rules() if rules is None else rules
-    table = F.array(
-        *(
-            F.struct(F.lit(r.label).alias("label"), F.lit(r.tier).alias("tier"), F.lit(i).alias("place"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"), F.lit(r.base).alias("base"))
-            for i, r in enumerate(rules)
-        )
-    )
+    by_keyword: dict[str, list[Column]] = {}
+    for i, r in enumerate(rules):
+        rule = F.struct(F.lit(r.label).alias("label"), F.lit(r.tier).alias("tier"), F.lit(i).alias("place"), F.lit(r.pattern).alias("pattern"), F.lit(r.base).alias("base"))
+        by_keyword.setdefault(r.keyword, []).append(rule)
+    table = F.array(*(F.struct(F.lit(keyword).alias("keyword"), F.array(*own).alias("rules")) for keyword, own in by_keyword.items()))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     words = F.concat(F.lit(" "), F.regexp_replace(F.translate("text", upper, upper.lower()), NOT_WORD, " "), F.lit(" "))
-    read = texts.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), F.when(F.col("text").rlike(HINT), F.regexp_replace(words, " +", " ")).alias("words"))
-    held = F.filter(table, lambda rule: F.contains(F.col("words"), rule["keyword"]))
-    found = read.withColumn("found", F.when(F.col("words").isNotNull(), F.flatten(F.transform(held, lambda rule: _spans(F.col("words"), rule)))))
+    read = texts.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), F.regexp_replace(words, " +", " ").alias("words"))
+    held = F.flatten(F.transform(F.filter(table, lambda group: F.contains(F.col("words"), group["keyword"])), lambda group: group["rules"]))
+    found = read.withColumn("found", F.flatten(F.transform(held, lambda rule: _spans(F.col("words"), rule))))
     standing = found.select("doc_id", "n_words", F.when(F.size("found") > 0, _standing(F.col("found"))).alias("kept"))
     shown = F.transform(
         "kept", lambda x: F.struct(x["first"].alias("first"), (-x["minus_last"]).alias("last"), x["label"].alias("label"), x["tier"].alias("tier"), x["base"].alias("base"))

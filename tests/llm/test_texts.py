@@ -56,6 +56,39 @@ def test_licenses(spark):
     assert got[7][:4] == (1000, 500, 0, 998)
 
 
+def test_every_license_rule_finds_its_own_words(spark):
+    rng = random.Random(3)
+
+    def example(pattern):
+        # made up for the test: one text that the pattern matches, options and gaps drawn at random
+        text = re.sub(r"\[(.)[^]]*\]", r"\1", pattern.replace(licenses.GAP, " some holder"))
+        while "(?:" in text:
+            text = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: "" if m[2] and rng.random() < 0.5 else rng.choice(m[1].split("|")), text)
+        return re.sub(r"(.)\?", lambda m: rng.choice(["", m[1]]), text)
+
+    rules = [rule for rule in licenses.signature_rules() for _ in range(4)]
+    texts = [example(rule.pattern) for rule in rules]
+    for rule, text in zip(rules, texts):
+        assert re.fullmatch(rule.pattern, text) and rule.keyword in text
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {(s.first, s.last) for s in r.statements} for r in licenses.scan_licenses(docs).collect()}
+    assert all((0, len(text.split()) - 1) in found[i] for i, text in enumerate(texts))
+
+
+def test_license_texts_without_names(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that: 1. ... other materials provided with the distribution."
+    texts = {
+        "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+        "bsd,bsd-2-clause": bsd + " THIS SOFTWARE IS PROVIDED BY us. " + bsd[:110],
+        "bsd-3-clause": bsd + " 3. Neither our name nor others may be used to endorse or promote products derived from this software without specific prior written permission.",
+        "cc-by-sa-4.0": "Available under Creative Commons Attribution-ShareAlike 4.0 International",
+        "mit-0": "MIT-No Attribution",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.summarize_licenses(licenses.scan_licenses(docs)).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_quality_measures_and_boilerplate(spark):
     own = [" ".join(chr(97 + i % 26) * (1 + i // 26) + chr(97 + j) for j in range(26)) for i in range(80)]
     texts = {i: f"{own[i]}\nshared line of this host\n" for i in range(60)} | {60: "shared line of this host\n" + "a b c d e f g h i j k l m n o p q r s t u v", 61: None, 62: "x y " * 40, 63: "a#\n\na#\n b"}
@@ -94,4 +127,3 @@ def test_held_out_labels(spark, data_root):
 
 def test_clause_kinds():
     assert [toxicity.clause_kind(x) for x in ("", "y", "i", "yi", "ni", "ri", "rnyi", "t", "ty", "in")] == [None, None, "insult", "aimed insult", "negated", "reported", "reported", "threat", "aimed threat", "insult"]
-    assert re.match(licenses.HINT, "License")
