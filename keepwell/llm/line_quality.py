@@ -19,10 +19,11 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# A line found in more documents of a host than this is boilerplate there; a
-# document is depleted when boilerplate leaves it fewer characters than these, or a
-# smaller share of its own.
-MAX_LINE_DOCUMENTS = 50
+# A line found in more than this share of a host's documents, and in at least so many,
+# is boilerplate there; a document is depleted when boilerplate leaves it fewer
+# characters than these, or a smaller share of its own.
+MAX_LINE_PERCENT = 10
+MIN_LINE_DOCUMENTS = 5
 MIN_LEFT_CHARS = 60
 MIN_LEFT_PERCENT = 10
 
@@ -82,13 +83,14 @@ def normal_line(line: Column) -> Column:
     return F.translate(F.lower(F.trim(line)), "0123456789", "")
 
 
-def boilerplate_chars(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+def boilerplate_chars(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", max_percent: int = MAX_LINE_PERCENT, min_documents: int = MIN_LINE_DOCUMENTS) -> DataFrame:
     """Per document: characters of its lines, and of those that recur on its host.
 
     Lines are compared by a 64-bit hash of their normal form. Documents with equal
     lines throughout count once, so copies alone do not turn a text into
-    boilerplate. A line in more than ``max_documents`` different documents of a host
-    is removed everywhere but in the one with the smallest id. Returns
+    boilerplate. A line in more than ``max_percent`` of the different documents of a
+    host, and in at least ``min_documents``, is removed everywhere but in the one with
+    the smallest id. Returns
     ``doc_id, line_chars, removed_chars``; a NULL host is a host of its own.
     """
     base = scratch_path(docs.sparkSession, "boilerplate")
@@ -98,8 +100,10 @@ def boilerplate_chars(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows = rows.select("doc_id", "host", F.xxhash64("lines").alias("content"), F.inline("lines"))
     lines = write_table(rows, f"{base}/lines")
     once = lines.groupBy("host", "line", "content").agg(F.min("doc_id").alias("doc_id"))
-    common = once.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
-    common = write_table(common.where(F.col("documents") > max_documents).select("host", "line", "keeper"), f"{base}/common")
+    hosts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    common = once.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper")).where(F.col("documents") >= min_documents)
+    common = common.join(hosts, "host").where(100 * F.col("documents") > max_percent * F.col("host_documents"))
+    common = write_table(common.select("host", "line", "keeper"), f"{base}/common")
     removed = lines.join(common, ["host", "line"]).where("doc_id <> keeper").groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
     return lines.groupBy("doc_id").agg(F.sum("chars").alias("line_chars")).join(removed, "doc_id", "left").fillna(0, ["removed_chars"])
 

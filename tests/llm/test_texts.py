@@ -100,6 +100,13 @@ def test_quality_measures_and_boilerplate(spark):
     assert not got[60].kept and not got[60].base_failed
 
 
+def test_boilerplate_is_a_share_of_the_host(spark):
+    # a small host whose documents all share a line, and a large one where few do
+    texts = [(i, f"Menu {i}\nown {chr(97 + i)}", "small") for i in range(6)] + [(100 + i, f"own {'x' * i}" + "\nthank you" * (i < 60), "large") for i in range(700)]
+    found = line_quality.boilerplate_chars(spark.createDataFrame(texts, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.collect() if r.removed_chars} == set(range(1, 6))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     docs = [(i, "w " * rng.randint(0, 40), f"s{min(i % 9, 4)}" if i % 7 else None) for i in range(900)]
