@@ -65,17 +65,17 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 repeats.append(len(lines) - len(set(lines)))
             columns = [np.diff(words.bounds), np.array(chars), np.array(symbols), np.array(repeats), repeated_words(words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(words.first, n), *(pa.array(c.astype(np.int64)) for c in columns)],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+                [batch.column(0).slice(words.first, n), batch.column(1).slice(words.first, n), *(pa.array(c.astype(np.int64)) for c in columns)],
+                ["doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
             )
 
 
 def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: words (runs without ASCII white space), their characters, symbol
+    """Per document, beside ``doc_id, text``: words (runs without ASCII white space), their characters, symbol
     characters, lines equal to an earlier one, and words in repeated runs of eight."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(_measure, f"doc_id long, {MEASURES}")
+    return texts.mapInArrow(_measure, f"doc_id long, text string, {MEASURES}")
 
 
 def normal_line(line: Column) -> Column:
@@ -83,51 +83,57 @@ def normal_line(line: Column) -> Column:
     return F.translate(F.lower(F.trim(line)), "0123456789", "")
 
 
-def boilerplate_chars(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", max_percent: int = MAX_LINE_PERCENT, min_documents: int = MIN_LINE_DOCUMENTS) -> DataFrame:
-    """Per document: characters of its lines, and of those that recur on its host.
+def line_chars(text: Column) -> Column:
+    """Characters of a text's lines in their normal form."""
+    return F.aggregate(F.split(F.coalesce(text, F.lit("")), "\n"), F.lit(0).cast("long"), lambda n, line: n + F.length(normal_line(line)))
+
+
+def boilerplate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", max_percent: int = MAX_LINE_PERCENT, min_documents: int = MIN_LINE_DOCUMENTS) -> DataFrame:
+    """Lines to remove: ``doc_id, positions`` (line numbers from 0).
 
     Lines are compared by a 64-bit hash of their normal form. Documents with equal
     lines throughout count once, so copies alone do not turn a text into
     boilerplate. A line in more than ``max_percent`` of the different documents of a
     host, and in at least ``min_documents``, is removed everywhere but in the one with
-    the smallest id. Returns
-    ``doc_id, line_chars, removed_chars``; a NULL host is a host of its own.
+    the smallest id. A NULL host is a host of its own. Documents without such lines
+    have no row.
     """
     base = scratch_path(docs.sparkSession, "boilerplate")
-    parts = F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), normal_line)
-    hashed = F.transform(F.filter(parts, lambda x: x != ""), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
+    parts = F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), lambda x, i: F.struct(normal_line(x).alias("line"), i.alias("position")))
+    hashed = F.transform(F.filter(parts, lambda x: x["line"] != ""), lambda x: F.struct(F.xxhash64(x["line"]).alias("line"), x["position"].alias("position")))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(host_column).cast("string"), F.lit("\0")).alias("host"), hashed.alias("lines"))
-    rows = rows.select("doc_id", "host", F.xxhash64("lines").alias("content"), F.inline("lines"))
-    lines = write_table(rows, f"{base}/lines")
-    once = lines.groupBy("host", "line", "content").agg(F.min("doc_id").alias("doc_id"))
+    content = F.xxhash64(F.transform("lines", lambda x: x["line"]))
+    lines = write_table(rows.select("doc_id", "host", content.alias("content"), F.inline("lines")), f"{base}/lines")
     hosts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    once = lines.groupBy("host", "line", "content").agg(F.min("doc_id").alias("doc_id"))
     common = once.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper")).where(F.col("documents") >= min_documents)
     common = common.join(hosts, "host").where(100 * F.col("documents") > max_percent * F.col("host_documents"))
     common = write_table(common.select("host", "line", "keeper"), f"{base}/common")
-    removed = lines.join(common, ["host", "line"]).where("doc_id <> keeper").groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
-    return lines.groupBy("doc_id").agg(F.sum("chars").alias("line_chars")).join(removed, "doc_id", "left").fillna(0, ["removed_chars"])
+    removed = lines.join(common, ["host", "line"]).where("doc_id <> keeper")
+    return write_table(removed.groupBy("doc_id").agg(F.array_sort(F.collect_set("position")).alias("positions")), f"{base}/removed")
 
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """Measures of every document, whether it fails the basic rules, and whether it stays.
+    """Every document without the boilerplate of its host, with measures, whether it
+    fails the basic rules, and whether it stays.
 
     A document fails with fewer than 20 words, or with more than 30 % of its words in
-    repeated runs. One that passes still goes when the lines it shares with many other
-    documents of its host leave too little of it. NULL texts have no words. Returns
-    ``doc_id``, the measures, ``line_chars, removed_chars, base_failed, kept``; one row
-    per row of ``docs`` as long as ids are distinct.
+    repeated runs, both as it came. One that passes still goes when the lines it shares
+    with many other documents of its host leave too little of it. NULL texts have no
+    words. Returns ``doc_id, text`` (what is left), the measures, ``line_chars,
+    removed_chars, base_failed, kept``; one row per row of ``docs``. Rows that share a
+    document id count as one document.
     """
-    measured = text_measures(docs, id_column, text_column)
-    shared = boilerplate_chars(docs, id_column, text_column, host_column)
+    shared = boilerplate_lines(docs, id_column, text_column, host_column).withColumnRenamed("doc_id", "_shared_doc")
+    joined = text_measures(docs, id_column, text_column).join(shared, F.col("doc_id") == F.col("_shared_doc"), "left")
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("positions", i)), "\n")
+    cleaned = joined.withColumn("line_chars", line_chars(F.col("text"))).withColumn("text", F.when(F.col("positions").isNull(), F.col("text")).otherwise(rest))
+    left = F.when(F.col("positions").isNull(), F.col("line_chars")).otherwise(line_chars(F.col("text")))
+    cleaned = cleaned.withColumn("removed_chars", F.col("line_chars") - left)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("line_chars") - F.col("removed_chars")
     depleted = (F.col("removed_chars") > 0) & ((left < MIN_LEFT_CHARS) | (100 * left < MIN_LEFT_PERCENT * F.col("line_chars")))
-    return (
-        measured.join(shared, "doc_id", "left")
-        .fillna(0, ["line_chars", "removed_chars"])
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & ~depleted)
-    )
+    return cleaned.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted).drop("_shared_doc", "positions")
 
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:

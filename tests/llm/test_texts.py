@@ -98,13 +98,14 @@ def test_quality_measures_and_boilerplate(spark):
     assert got[61].base_failed and got[61].n_words == 0 and got[62].base_failed and got[62].n_repeat_words == 80
     assert (got[63].n_words, got[63].word_chars, got[63].n_symbols, got[63].n_dup_lines) == (3, 5, 2, 1)
     assert not got[60].kept and not got[60].base_failed
+    assert got[0].text == texts[0] and got[1].text == f"{own[1]}\n" and got[61].text is None
 
 
 def test_boilerplate_is_a_share_of_the_host(spark):
     # a small host whose documents all share a line, and a large one where few do
     texts = [(i, f"Menu {i}\nown {chr(97 + i)}", "small") for i in range(6)] + [(100 + i, f"own {'x' * i}" + "\nthank you" * (i < 60), "large") for i in range(700)]
-    found = line_quality.boilerplate_chars(spark.createDataFrame(texts, "doc_id long, text string, source string"))
-    assert {r.doc_id for r in found.collect() if r.removed_chars} == set(range(1, 6))
+    found = line_quality.boilerplate_lines(spark.createDataFrame(texts, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.positions for r in found.collect()} == {i: [0] for i in range(1, 6)}
 
 
 def test_mix_meets_targets(spark):
