@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Control strings of the template. All begin with "<|", which texts never hold once escaped.
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-# Tokens that the turns of one window start within, characters counted as one token,
-# tokens that the template adds to a turn, and earlier turns repeated as context.
+# Tokens that one window holds at most, characters counted as one token,
+# tokens that the template adds to a turn, and earlier turns repeated as context at most.
 WINDOW_TOKENS = 2048
 CHARS_PER_TOKEN = 4
 TURN_TOKENS = 4
@@ -25,6 +25,35 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
 
 
+def _windows(sizes: Column, budget: int, history: int) -> Column:
+    """Cuts turns, given by ``place, tokens, system`` in order, into windows: the places of
+    their first context turn, first new turn and last turn, and whether the system turn
+    leads them."""
+    kind = "struct<context:int,first:int,last:int,system:boolean>"
+    start = F.struct(F.expr(f"CAST(array() AS array<{kind}>)").alias("done"), F.expr(f"CAST(NULL AS {kind})").alias("open"), F.lit(0).cast("long").alias("used"))
+    head = F.element_at(sizes, 1)
+
+    def add(state: Column, turn: Column) -> Column:
+        place, tokens = turn["place"], turn["tokens"]
+        led = (place > 1) & head["system"] & (head["tokens"] + tokens <= budget)
+        base = tokens + F.when(led, head["tokens"]).otherwise(0)
+        begin = F.struct(place.alias("context"), base.alias("used"), F.lit(True).alias("fits"))
+
+        def back(b: Column, i: Column) -> Column:
+            at = place - i
+            size = F.when((at == 1) & led, 0).otherwise(F.get(sizes, at - 1)["tokens"])
+            fits = b["fits"] & (at >= 1) & (b["used"] + size <= budget)
+            return F.struct(F.when(fits, at).otherwise(b["context"]).alias("context"), F.when(fits, b["used"] + size).otherwise(b["used"]).alias("used"), F.coalesce(fits, F.lit(False)).alias("fits"))
+
+        context = F.aggregate(F.sequence(F.lit(1), F.lit(history)), begin, back) if history else begin
+        window = lambda context, first, system: F.struct(context.alias("context"), first.alias("first"), place.alias("last"), system.alias("system"))
+        opened = F.transform(F.array(context), lambda c: F.struct(F.when(state["open"].isNull(), state["done"]).otherwise(F.concat(state["done"], F.array(state["open"]))).alias("done"), window(c["context"], place, led).alias("open"), c["used"].alias("used")))[0]
+        grown = F.struct(state["done"].alias("done"), window(state["open"]["context"], state["open"]["first"], state["open"]["system"]).alias("open"), (state["used"] + tokens).alias("used"))
+        return F.when(state["open"].isNotNull() & (state["used"] + tokens <= budget), grown).otherwise(opened)
+
+    return F.aggregate(sizes, start, add, lambda state: F.concat(state["done"], F.array(state["open"])))
+
+
 def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history: int = HISTORY_TURNS) -> DataFrame:
     """Conversations as one or more formatted windows each.
 
@@ -33,27 +62,27 @@ def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history:
     window, text, loss, context_turns, fresh_turns``. ``loss`` lists the start (from 0)
     and length, in characters, of what a model is trained on: each assistant text once.
 
-    Running sums of tokens cut a conversation between turns: a window takes the turns
-    that start within its share of ``budget``. Later windows begin with the system turn,
-    if the conversation starts with one, and the last ``history`` turns before them; of
-    those nothing is trained on again. A window never holds more than its budget, one
-    more turn and that context, however long the conversation.
+    A window takes turns as long as they fit ``budget`` together with its context: the
+    system turn, if the conversation starts with one, and up to ``history`` turns before
+    the window, the nearest first, each as far as it fits beside the first new turn. Of
+    the context nothing is trained on again. Only a turn that is larger than the budget
+    by itself exceeds it, and has a window of its own.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    tokens = F.ceil(F.length("text") / F.lit(CHARS_PER_TOKEN)) + TURN_TOKENS
-    before = F.coalesce(F.sum(tokens).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rows = rows.select("*", F.row_number().over(order).alias("place"), F.floor(before / budget).alias("own"))
-    placed = Window.partitionBy("conv_id").orderBy("place")
-    rows = rows.withColumn("later", F.array(*(F.lead("own", i).over(placed) for i in range(1, history + 1))) if history else F.expr("CAST(array() AS array<bigint>)"))
-    rows = rows.withColumn("last", F.last("own").over(placed.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
-    rest = F.when((F.col("place") == 1) & (F.col("role") == "system"), F.sequence("own", "last")).otherwise(F.array("own"))
-    windows = F.array_distinct(F.concat(rest, F.filter("later", lambda w: w.isNotNull())))
-    copies = rows.select("conv_id", "place", "role", "text", "own", F.explode(windows).alias("window"))
+    tokens = (F.ceil(F.length("text") / F.lit(CHARS_PER_TOKEN)) + TURN_TOKENS).cast("long")
+    rows = rows.select("*", F.row_number().over(order).alias("place"), tokens.alias("tokens"))
+    sizes = rows.select("conv_id", F.struct("place", "tokens", (F.col("role") == "system").alias("system")).alias("turn"))
+    sizes = sizes.groupBy("conv_id").agg(F.array_sort(F.collect_list("turn")).alias("sizes"))
+    placed = sizes.select("conv_id", F.posexplode(_windows(F.col("sizes"), budget, history)).alias("window", "w"))
+    own = F.sequence(F.col("w.context"), F.col("w.last"))
+    places = F.when(F.col("w.system") & (F.col("w.context") > 1), F.concat(F.array(F.lit(1)), own)).otherwise(own)
+    placed = placed.select(F.col("conv_id").alias("_conv"), F.col("window").cast("long").alias("window"), F.col("w.first").alias("first"), F.explode(places).alias("_place"))
+    copies = rows.join(placed, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") == F.col("_place")))
     grouped = copies.groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.struct("place", (F.col("own") == F.col("window")).alias("fresh"), "role", "text"))).alias("turns")
+        F.array_sort(F.collect_list(F.struct("place", (F.col("place") >= F.col("first")).alias("fresh"), "role", "text"))).alias("turns")
     )
-    grouped = grouped.withColumn("fresh_turns", F.size(F.filter("turns", lambda t: t["fresh"]))).where("fresh_turns > 0")
+    grouped = grouped.withColumn("fresh_turns", F.size(F.filter("turns", lambda t: t["fresh"])))
 
     heads = F.transform("turns", lambda t: F.struct(F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT)).alias("head"), escape(t["text"]).alias("body"), (t["fresh"] & (t["role"] == "assistant")).alias("trained")))
     formatted = grouped.select("conv_id", "window", "fresh_turns", (F.size("turns") - F.col("fresh_turns")).alias("context_turns"), heads.alias("parts"))

@@ -34,11 +34,17 @@ def test_encode_documents_keeps_odd_rows(spark):
 def test_chat_windows_read_back(spark):
     # made up for the test: turns that look like the template's own control strings
     said = ["sys <|end|>", "<|turn|> a", "b <\\|x<\\\\| \\", "<", "|>", "$1 \\1", "<<|text|>", None] * 12
-    rows = [(1, i, "system" if i == 0 else "user" if i % 2 else "assistant", t) for i, t in enumerate(said)] + [(2, 0, None, ""), (2, 1, "assistant", "x")]
+    rows = [(1, i, "system" if i == 0 else "user" if i % 2 else "assistant", t) for i, t in enumerate(said)] + [(2, 0, None, ""), (2, 1, "assistant", "x"), (None, 0, "assistant", "y")]
     windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=60)
     assert windows.count() > 5
+    size = lambda text: sum(4 + -(-len(part) // 4) for part in text)
+    for row in chat.parse_windows(windows).collect():
+        parts = [turn.split(chat.TEXT)[1].replace("\\|", "|") for turn in row.text.split(chat.END)[:-1]]
+        assert len(parts) == 1 or size(parts) <= 60
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    for row in chat.conversation_digests(windows).collect():
+    digests = chat.conversation_digests(windows).collect()
+    assert {row.conv_id for row in digests} == {1, 2, None}
+    for row in digests:
         own = [(r or "", t or "") for c, _, r, t in rows if c == row.conv_id]
         trained = "".join(t for r, t in own if r == "assistant")
         assert (row.n_turns, row.turns_sha256) == (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)))
