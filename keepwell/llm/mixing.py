@@ -19,6 +19,8 @@ MAX_REPEATS = 2
 # Documents of one block, the unit that is dealt out, and output shards (a power of 2).
 BLOCK_DOCUMENTS = 1000
 SHARDS = 16
+# Words of a shard when their number follows from the corpus.
+SHARD_WORDS = 1 << 24
 
 
 def chance(seed: int, *keys: Column | str) -> Column:
@@ -135,13 +137,14 @@ def shard_quotas(draws: DataFrame, shards: int, seed: int) -> DataFrame:
     return parts.withColumn("last", last).select("place", "shard", (F.col("last") - F.col("quota")).alias("first"), "last")
 
 
-def mix_sources(docs: DataFrame, seed: int = 0, shards: int = SHARDS, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 0, shards: int | None = SHARDS, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """Which documents the mix takes, how often, and where they go.
 
     Returns one row per document and copy: ``doc_id, size, source_size, target, copy,
     shard, position``. ``copy`` is NULL for a document that is not taken. Sort a shard by
     ``position`` to read it shuffled. ``size`` is the number of words (0 for NULL).
     The same rows and seed give the same mix. Rows with the same id are taken together.
+    ``shards`` is a power of 2; None takes as many as hold about ``SHARD_WORDS`` each.
 
     Each source is cut into blocks of about ``BLOCK_DOCUMENTS`` by a hash of the id.
     Whole passes over a source take every block; the rest of its target takes blocks in
@@ -152,6 +155,9 @@ def mix_sources(docs: DataFrame, seed: int = 0, shards: int = SHARDS, id_column:
         F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     )
     sizes = write_table(sizes, f"{base}/sizes")
+    if shards is None:
+        words = sizes.agg(F.sum("size")).first()[0] or 0
+        shards = 1 << int(TOTAL_SHARE * words / SHARD_WORDS).bit_length()
     targets = write_table(source_targets(sizes), f"{base}/targets")
     blocks = F.ceil(F.col("documents") / F.lit(BLOCK_DOCUMENTS))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
