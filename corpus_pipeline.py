@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwell.llm.line_dedup import dedup_lines
-from keepwell.llm.mixing import SHARDS, mix_sources
-from keepwell.llm.resampling import resample
+from keepwell.llm.mixing import mix_sources
+from keepwell.llm.resampling import keep_like_good
 from keepwell.llm.shingle_join import similar_documents
 from keepwell.llm.tokenizer import encode_documents
 from keepwell.session import scratch_path
@@ -27,15 +27,18 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that importance resampling keeps, given those labelled as good."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return docs.join(resample(docs, good).where("kept").select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    return keep_like_good(docs, good)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without lines that stand elsewhere already. A document of which nothing is
-    left but white space goes."""
-    lean = dedup_lines(docs)
-    lean = lean.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return lean.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    left but white space goes. ``n_chars``, if there is such a column, follows the text."""
+    removed = "removed_lines"
+    lean = dedup_lines(docs.drop(removed))
+    lean = lean.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" in docs.columns:
+        lean = lean.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return lean.select([F.lit(None).cast(docs.schema[c].dataType).alias(c) if c == removed else c for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,8 +49,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them, shuffled within output shards."""
-    taken = mix_sources(docs).where("copy IS NOT NULL").select("doc_id", "shard", "position")
-    return docs.join(taken.hint("merge"), "doc_id").repartition(SHARDS, "shard").sortWithinPartitions("shard", "position").select(docs.columns)
+    taken = mix_sources(docs, shards=None).where("copy IS NOT NULL")
+    taken = taken.select("doc_id", F.col("shard").alias("_mix_shard"), F.col("position").alias("_mix_position"))
+    return docs.join(taken.hint("merge"), "doc_id").repartition("_mix_shard").sortWithinPartitions("_mix_shard", "_mix_position").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
