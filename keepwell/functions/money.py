@@ -12,6 +12,10 @@ LENIENT_NUMBER = r"\d+(,\d+)*(\.\d+)?"
 # most two decimals; the first group may have any length.
 STRICT_NUMBER = r"\d+(,\d{3})*(\.\d{1,2})?"
 
+# Money as billing reports print it; the groups are the first digit, the other digits
+# with their commas, and the decimals.
+CURRENCY = r"\A(?=-?\$?\d[\d,]*(?:\.\d+)?\z|\(\$?\d[\d,]*(?:\.\d+)?\)\z)[-(]?\$?(\d)([\d,]*)((?:\.\d+)?)\)?\z"
+
 
 def _whole(pattern: str, signed: bool) -> str:
     return r"\A" + ("-?" if signed else "") + pattern + r"\z"
@@ -39,11 +43,10 @@ def is_strict_amount(text: Column | str, signed: bool = False) -> Column:
 
 
 def parse_currency(text: Column | str) -> Column:
-    """Report money text to decimal(19,2): a currency sign, comma groups, a minus
-    sign or accounting parentheses, e.g. ``$1,234.50`` or ``(12.00)``."""
+    """Report money text to decimal(19,2), rounded half away from zero: an optional
+    ``$``, digits with commas anywhere after the first, optional decimals. A leading
+    minus sign or parentheses around it all make it negative, e.g. ``$1,234.50`` or
+    ``(12.00)``. Spaces around the text are ignored; any other text gives NULL."""
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    negative = t.startswith("-") | (t.startswith("(") & t.endswith(")"))
-    digits = F.regexp_replace(t, r"[\s$,()\-]", "")
-    magnitude = F.when(digits.rlike(r"\A\d+(\.\d+)?\z"), digits.try_cast("decimal(38,4)"))
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    return F.round(signed, 2).try_cast("decimal(19,2)")
+    value = parse_amount(F.concat(F.regexp_extract(t, CURRENCY, 1), F.regexp_replace(F.regexp_extract(t, CURRENCY, 2), ",", ""), F.regexp_extract(t, CURRENCY, 3)))
+    return F.when(t.rlike(CURRENCY), F.when(t.rlike(r"\A[-(]"), -value).otherwise(value))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepwell.operators.keys import latest_per_key
@@ -65,6 +65,31 @@ def replace_range(stored: DataFrame, batch: DataFrame, date: str, scope: Column
     return stored.filter(~F.coalesce(in_range, F.lit(False))).unionByName(batch)
 
 
+def replay_ranges(rows: DataFrame, date: str, batch: str, order: Sequence[Column]) -> DataFrame:
+    """The table after ``replace_range`` has loaded every batch in turn, in one pass.
+
+    ``batch`` names the column that tells the batches apart, ``order`` sorts them. A day
+    belongs to the last batch whose range covers it, so exactly that batch's rows of the
+    day are left. Rows with a NULL date all stay. Only a row for each batch and for each
+    covered day is gathered; no batch is loaded on its own.
+    """
+    spans = rows.groupBy(F.col(batch).alias("_batch")).agg(F.min(date).alias("_first"), F.max(date).alias("_last"), F.max(F.struct(*order)).alias("_order"))
+    days = spans.select("_batch", "_order", F.explode(F.sequence("_first", "_last")).alias("_day"))
+    owners = days.groupBy("_day").agg(F.max_by("_batch", F.struct("_order", "_batch")).alias("_owner"))
+    owned = rows.join(owners, F.col(date) == F.col("_day"), "left")
+    return owned.where(F.col(date).isNull() | (F.col(batch) == F.col("_owner"))).select(*rows.columns)
+
+
+def replay_tails(rows: DataFrame, date: str, batch: str, order: Sequence[Column]) -> DataFrame:
+    """The table after ``replace_tail`` has loaded every batch in turn, in one pass: a row
+    stays if no later batch starts at its time or before. Rows with a NULL time all stay."""
+    starts = rows.groupBy(F.col(batch).alias("_batch")).agg(F.min(date).alias("_first"), F.max(F.struct(*order)).alias("_order"))
+    later = Window.orderBy("_order", "_batch").rowsBetween(1, Window.unboundedFollowing)  # one row a batch
+    cutoffs = starts.select("_batch", F.min("_first").over(later).alias("_cutoff"))
+    kept = rows.join(cutoffs, F.col(batch) == F.col("_batch"))
+    return kept.where(F.col(date).isNull() | F.col("_cutoff").isNull() | (F.col(date) < F.col("_cutoff"))).select(*rows.columns)
+
+
 def replace_future(stored: DataFrame, batch: DataFrame, keys: Sequence[str], date: str, today: Column) -> DataFrame:
     """For keys present in the batch, removes their stored rows dated ``today`` or
     later, then adds the whole batch. Past rows stay even when the batch repeats them."""
@@ -121,8 +146,6 @@ def append_changes(history: DataFrame, current: DataFrame, key: str, value: str,
 def retain_snapshots(catalog: DataFrame, keys: Sequence[str], ts: str, keep: int | None = None, max_age_days: int | None = None, as_of: Column | None = None) -> DataFrame:
     """Marks each snapshot kept or expired: the newest ``keep`` per key, and those
     younger than ``max_age_days`` at ``as_of``."""
-    from pyspark.sql import Window
-
     kept = F.lit(True)
     if keep is not None:
         w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())

@@ -26,7 +26,8 @@ def test_text_functions(spark):
 def test_money_and_json(spark):
     assert one(spark, money.parse_currency("x"), "$1,234.50") == Decimal("1234.50")
     assert one(spark, money.parse_currency("x"), "(12.00)") == Decimal("-12.00")
-    assert one(spark, money.parse_currency("x"), "abc") is None
+    for text, value in {" -$1.005 ": "-1.01", "($1,2,3.4)": "-123.40", "0.0049999": "0.00", "7,": "7.00", "1-2": None, "$-5": None, "(-5)": None, "1 2": None, "abc": None, "": None, "(5": None, "5.": None}.items():
+        assert one(spark, money.parse_currency("x"), text) == (value and Decimal(value)), text
     assert one(spark, json_text.is_json(F.col("x")), '{"a": 1}') is True
     assert one(spark, json_text.is_json(F.col("x")), "{'a': 1}") is False
     assert one(spark, json_text.is_json(F.col("x")), None) is False
