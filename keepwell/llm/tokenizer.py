@@ -166,6 +166,7 @@ def _each_text(name: str, out: Callable[[BytePairEncoder, bytes], tuple], schema
                 rows = [out(encoder, ids) for ids in encoder.encode([text or "" for text in part.column(1).to_pylist()])]
                 values = [pa.array(column, field.type) for column, field in zip(zip(*rows), list(schema)[1:])]
                 yield pa.RecordBatch.from_arrays([part.column(0), *values], schema=schema)
+        encoder.known.clear()  # the worker lives on and may get other work
 
     return run
 
