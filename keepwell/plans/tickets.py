@@ -8,7 +8,7 @@ findings per assignee into an HTML digest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from keepwell.functions.text import trim_controls
 from keepwell.operators.keys import latest_per_key, top_k_per_group
 from keepwell.plans.accounting import current_job_records
 from keepwell.session import scratch_path, ship_package
-from keepwell.sources.tables import read_table, write_tables
+from keepwell.sources.tables import read_table, write_table
 
 # The custom field holding the typed job reference, and the company's own
 # organisation, whose members count as staff.
@@ -34,8 +34,10 @@ PLACEHOLDER_TOKENS = ["ONSITE", "OFFSITE", "N/A", "NONE"]
 # Token separators: whitespace, '&' and ','.
 TOKEN_SEPARATORS = r"[ \t\r\n\x0B\f&,]+"
 SUGGESTIONS = 8
-# Largest candidate list sent whole to every task; larger lists are matched in slices.
-MAX_BROADCAST_CANDIDATES = 200_000
+# Known ids that are compared together, and how much longer or shorter than a token the
+# ids may be that it meets first.
+BLOCK_IDS = 4096
+NEAR_LENGTHS = 1
 
 
 def eligible_staff(users: DataFrame) -> DataFrame:
@@ -101,48 +103,57 @@ def unknown_references(references: DataFrame, known: DataFrame) -> DataFrame:
     return references.join(known.select(F.col("job_id").alias("token")), "token", "left_anti").select("id", "pos", "token")
 
 
-def _nearest_in_tasks(tokens: DataFrame, words: list[str], k: int) -> DataFrame:
-    """Per distinct token, its ``k`` nearest words, computed inside the tasks
-    against a broadcast copy of the (size-checked) word list."""
-    spark = tokens.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(words)
+def _rank_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The ``k`` ids of one block nearest to each of the tokens that ask for it."""
 
-    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        candidates = Candidates(shared.value)
-        for batch in batches:
-            rows = [(t, r, w, d) for t in batch["token"] for r, w, d in candidates.nearest(t, k)]
-            yield pd.DataFrame(rows, columns=["token", "rank", "job_id", "distance"])
+    def rank(tokens: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
+        candidates = Candidates(sorted_words(ids["job_id"]))
+        rows = [(token, word, distance) for token in tokens["token"] for _, word, distance in candidates.nearest(token, k)]
+        return pd.DataFrame(rows, columns=["token", "job_id", "distance"])
 
-    return tokens.mapInPandas(rank, "token string, rank int, job_id string, distance int")
+    return rank
 
 
-def suggest_matches(unknown: DataFrame, known: DataFrame, k: int = SUGGESTIONS, max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+def suggest_matches(unknown: DataFrame, known: DataFrame, k: int = SUGGESTIONS, block: int = BLOCK_IDS) -> DataFrame:
     """For each distinct unknown token, the ``k`` known ids nearest by optimal string
     alignment distance, ties broken by id in code-point order; no distance limit.
 
-    Tokens stay distributed; the known ids travel to the tasks. When there are
-    more than ``max_broadcast`` ids they are matched in slices of at most that
-    size and the per-slice winners re-ranked, which is exact because the best k
-    overall are among the best k of their slice.
+    Ids are kept in blocks of about ``block`` of the same length. Words are at least as
+    far apart as their lengths, so a token first meets the blocks of nearly its own
+    length. The ``k``-th distance found there tells which other lengths could hold a
+    nearer id, and it meets those blocks too. Only the number of ids of each length
+    reaches the driver.
     """
-    # The distance work is CPU-bound Python: spread the distinct tokens over all
-    # cores explicitly, since adaptive execution would pack a small set into one task.
-    tokens = unknown.select("token").distinct().repartition(unknown.sparkSession.sparkContext.defaultParallelism)
-    n = known.count()
-    slices = max(1, -(-n // max_broadcast))
-    ids = known.select("job_id")
-    parts = []
-    for s in range(slices):
-        chunk = ids if slices == 1 else ids.filter(F.pmod(F.xxhash64("job_id"), F.lit(slices)) == F.lit(s))
-        words = sorted_words(r.job_id for r in chunk.toLocalIterator())
-        parts.append(_nearest_in_tasks(tokens, words, k))
-    ranked = parts[0]
-    for p in parts[1:]:
-        ranked = ranked.unionByName(p)
-    if slices > 1:
-        ranked = top_k_per_group(ranked.drop("rank"), ["token"], [F.col("distance"), F.col("job_id")], k)
-    return ranked.join(known, "job_id", "left").select("token", "rank", "job_id", "distance", "name", "active")
+    spark = unknown.sparkSession
+    ship_package(spark)
+    base = scratch_path(spark, "suggestions")
+    tokens = write_table(unknown.select("token").distinct().withColumn("length", F.length("token")), f"{base}/tokens")
+    ids = write_table(known.withColumn("length", F.length("job_id")), f"{base}/known")
+    blocks = {r.length: -(-r["count"] // block) for r in ids.groupBy("length").count().collect()}
+    token_blocks = max(1, -(-tokens.count() // block))
+    lengths = F.array(*[F.struct(F.lit(length).alias("length"), F.lit(n).alias("blocks")) for length, n in sorted(blocks.items())] or [F.lit(None).cast("struct<length:int,blocks:int>")])
+
+    def spread(word: str, n: Column | int) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(n) if isinstance(n, int) else n)
+
+    held = ids.withColumn("blocks", F.get(F.filter(lengths, lambda x: x["length"] == F.col("length")), F.lit(0))["blocks"]).select(
+        "job_id", "length", spread("job_id", F.col("blocks")).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(token_blocks - 1))).alias("part")
+    )
+
+    def compared(asking: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+        """Tokens against the blocks of every length whose difference is ``wanted``."""
+        met = F.filter(lengths, lambda x: wanted(F.abs(x["length"] - F.col("length"))))
+        asked = asking.select("token", spread("token", token_blocks).alias("part"), F.inline(met))
+        asked = asked.select("token", "part", "length", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        place = [F.col("length").cast("int"), F.col("block").cast("long"), F.col("part").cast("long")]
+        return asked.groupBy(*place).cogroup(held.groupBy(*place)).applyInPandas(_rank_block(k), "token string, job_id string, distance int")
+
+    order = [F.col("distance"), F.col("job_id")]
+    near = write_table(compared(tokens, lambda apart: apart <= NEAR_LENGTHS), f"{base}/near")
+    reach = top_k_per_group(near, ["token"], order, k).groupBy("token").agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
+    far = compared(tokens.join(reach, "token", "left"), lambda apart: (apart > NEAR_LENGTHS) & (F.col("reach").isNull() | (apart <= F.col("reach"))))
+    ranked = top_k_per_group(near.unionByName(far), ["token"], order, k)
+    return ranked.join(ids, "job_id").select("token", "rank", "job_id", "distance", "name", "active")
 
 
 def audit_findings(enriched: DataFrame, unknown: DataFrame, suggestions: DataFrame) -> DataFrame:
@@ -196,13 +207,13 @@ def exception_digest(findings: DataFrame) -> DataFrame:
     return digests.select("assignee_email", "assignee_name", "findings", F.concat(greeting, F.array_join("sections.html", "")).alias("html"))
 
 
-def audit_tickets(tickets: DataFrame, users: DataFrame, jobs: DataFrame) -> dict[str, DataFrame]:
-    """The whole audit: findings per token occurrence and one digest per assignee."""
+def audit_tickets(tickets: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The whole audit: one finding per unknown token, with its ticket and suggestions.
+    ``exception_digest`` turns the findings into notices."""
     enriched = enrich_tickets(tickets, users)
     known = known_job_ids(jobs)
     unknown = unknown_references(extract_references(enriched), known)
-    findings = audit_findings(enriched, unknown, suggest_matches(unknown, known))
-    return {"findings": findings, "digests": exception_digest(findings)}
+    return audit_findings(enriched, unknown, suggest_matches(unknown, known))
 
 
 # ---------------------------------------------------------------------------
@@ -231,14 +242,16 @@ def run_suggest_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the findings and the digest of each assignee, and returns the findings."""
+    """Stores the findings, then the digest of each assignee made from them, and returns
+    the findings."""
     base = scratch_path(spark, "audit-tickets")
-    tables = audit_tickets(read_table(spark, root, "tickets"), read_table(spark, root, "help_users"), read_table(spark, root, "source_jobs"))
-    return write_tables(tables, base)["findings"]
+    findings = write_table(audit_tickets(read_table(spark, root, "tickets"), read_table(spark, root, "help_users"), read_table(spark, root, "source_jobs")), f"{base}/findings")
+    write_table(exception_digest(findings), f"{base}/digests")
+    return findings
 
 
 def run_exception_digest(spark: SparkSession, root: str) -> DataFrame:
-    return audit_tickets(read_table(spark, root, "tickets"), read_table(spark, root, "help_users"), read_table(spark, root, "source_jobs"))["digests"]
+    return exception_digest(audit_tickets(read_table(spark, root, "tickets"), read_table(spark, root, "help_users"), read_table(spark, root, "source_jobs")))
 
 
 # ---------------------------------------------------------------------------

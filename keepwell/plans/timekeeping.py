@@ -7,11 +7,13 @@ employees fetched, and balances are replaced whole.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from keepwell.functions.dates import parse_iso_date, parse_iso_utc, utc_date
+from keepwell.functions.dates import parse_iso_date, parse_iso_utc, pay_period_end, pay_periods, utc_date, weekly_backfill
 from keepwell.functions.text import fold_accents, format_name, lookup_item
 from keepwell.operators.loads import full_refresh, replace_future
 from keepwell.sources.tables import read_table, write_table
@@ -204,10 +206,25 @@ TIMECARD_TABLE_COLUMNS = [
 ]
 
 
-def load_timecards(responses: DataFrame, stored_time_off: DataFrame, stored_balances: DataFrame, stage=None) -> dict[str, DataFrame]:
+def plan_backfill(responses: DataFrame, start: Column, as_of: Column) -> DataFrame:
+    """Every pay week that a backfill from ``start`` requests for each rostered employee,
+    with the number of lines already landed, so gaps show. ``recent`` marks weeks that
+    the daily run of ``as_of`` requests anyway."""
+    landed = flatten_timecards(responses)["lines"].groupBy("employee_number", pay_period_end("date").alias("week_end")).agg(F.count("*").alias("lines"))
+    daily = pay_periods(as_of)
+    requests = employee_roster(responses).select("employee_number", F.explode(weekly_backfill(start, as_of)).alias("request_date"))
+    weeks = requests.withColumn("week_end", pay_period_end("request_date"))
+    return weeks.join(landed, ["employee_number", "week_end"], "left").select(
+        "employee_number", "request_date", F.date_sub("week_end", 6).alias("week_begin"), "week_end", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.col("week_end").isin(daily["current_end"], daily["previous_end"], pay_period_end(daily["window_start"])).alias("recent"),
+    )
+
+
+def load_timecards(responses: DataFrame, stored_time_off: DataFrame, stored_balances: DataFrame, as_of: Column, stage=None) -> dict[str, DataFrame]:
     """The timekeeping load: timecards restated per pay period from every response,
-    in-window rows of unlisted employees purged, time off refreshed from today on,
-    balances replaced (kept when the fetch is empty), and rejected lines set aside.
+    time off refreshed from today on, balances replaced (kept when the fetch is empty),
+    and rejected lines set aside. Then timecards of employees whom the latest balances
+    no longer list are purged in the two pay weeks that ended before ``as_of``.
     ``stage(df, name)`` may store the typed lines, which both outputs read."""
     typed = _typed_lines(responses)
     if stage is not None:
@@ -215,11 +232,9 @@ def load_timecards(responses: DataFrame, stored_time_off: DataFrame, stored_bala
     flat = _split_lines(typed)
     restated = restate_pay_periods(flat["lines"]).withColumn("last_modified", utc_date("requested_at"))
     roster = employee_roster(responses)
-    window = latest_response(responses, TIMECARDS).select(
-        F.from_json("body", TIMECARD_BODY).alias("b")
-    ).select(parse_iso_date("b.PayPeriodBeginDate").alias("s"), parse_iso_date("b.PayPeriodEndDate").alias("e"))
-    start, end = window.agg(F.min("s")).scalar(), window.agg(F.max("e")).scalar()
-    timecards = purge_unlisted(restated, roster, "employee_number", "date", start, end)
+    listed = balance_entries(latest_response(responses, BALANCES)).select("employee_number").where("employee_number IS NOT NULL")
+    window = pay_periods(as_of)
+    timecards = purge_unlisted(restated, listed, "employee_number", "date", window["window_start"], window["previous_end"])
     fetched_off = latest_response(responses, TIME_OFF)
     today = utc_date(F.lit(fetched_off.agg(F.max("requested_at")).scalar()))
     time_off = replace_future(stored_time_off, flatten_time_off(fetched_off), ["employee_number"], "date", today)
@@ -235,6 +250,10 @@ def load_timecards(responses: DataFrame, stored_time_off: DataFrame, stored_bala
 # ---------------------------------------------------------------------------
 # Jobs over a folder of source tables.
 
+# The day that the jobs below run for.
+RUN_DATE = dt.date(2026, 12, 30)
+
+
 def _responses_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "timecard_responses")
 
@@ -267,6 +286,15 @@ def empty_balances(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "employee_number string, employee_name string, category string, hours double")
 
 
+def run_timecard_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return flatten_timecards(_responses_table(spark, root))["rejects"]
+
+
+def run_plan_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The weeks of 2026 as of the run date."""
+    return plan_backfill(_responses_table(spark, root), F.lit(dt.date(2026, 1, 1)), F.lit(RUN_DATE))
+
+
 def run_load_timecards(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """A load from empty tables; writes timecards, time off, balances and rejects,
     and returns the stored timecards."""
@@ -276,7 +304,7 @@ def run_load_timecards(spark: SparkSession, root: str, warehouse: str | None = N
     def stage(df: DataFrame, name: str) -> DataFrame:
         return write_table(df, f"{base}/staged/{name}")
 
-    tables = load_timecards(_responses_table(spark, root), empty_time_off(spark), empty_balances(spark), stage=stage)
+    tables = load_timecards(_responses_table(spark, root), empty_time_off(spark), empty_balances(spark), F.lit(RUN_DATE), stage=stage)
     stored = {name: write_table(df, f"{base}/{name}") for name, df in tables.items()}
     return stored["timecards"]
 

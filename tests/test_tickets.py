@@ -64,12 +64,12 @@ def test_examples(spark):
     assert got == [(1, 0, "AB-1"), (1, 1, "CD-2"), (4, 0, "EF-3")]
 
 
-def test_sliced_matching_equals_single_pass(spark, sf001):
+def test_matching_in_small_blocks_is_the_same(spark, sf001):
     known = T.known_job_ids(T.read_table(spark, sf001, "source_jobs"))
     unknown = T.run_unknown_references(spark, sf001)
     one = sorted(tuple(r) for r in T.suggest_matches(unknown, known).collect())
-    sliced = sorted(tuple(r) for r in T.suggest_matches(unknown, known, max_broadcast=7).collect())
-    assert one == sliced
+    blocks = sorted(tuple(r) for r in T.suggest_matches(unknown, known, block=7).collect())
+    assert one == blocks
 
 
 def test_digest_escapes_markup(spark):

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import re
+from collections import Counter
 import unicodedata
 
 import pytest
@@ -23,8 +24,8 @@ def name(p):
     return f"{p.get('LastName') or ''}, {p.get('FirstName') or ''}"
 
 
-def model_lines(responses):
-    out = []
+def model_lines(responses, rejects=False):
+    out, rejected = [], []
     for r in responses:
         if r.endpoint != "timecards":
             continue
@@ -38,6 +39,7 @@ def model_lines(responses):
                     sec = item(items, "SECONDS") if sec is None else sec
                     sec = None if sec is None else str(sec)
                     if sec is None or not re.fullmatch(r"[+-]?[0-9]+", sec):
+                        rejected.append((r.response_id, ci, di, li, emp.get("EmployeeCode"), dt.date.fromisoformat(d["Date"]["Value"]), sec))
                         continue
                     pay = fold(line.get("BaseCategoryR"))
                     pay = "Regular" if pay is None else pay
@@ -51,7 +53,7 @@ def model_lines(responses):
                         "NO CATEGORY SELECTED" if wc is None else wc, "01-Office Time Overhead" if job is None else job,
                         json.dumps(notes, ensure_ascii=False, separators=(",", ":")),
                     ))
-    return sorted(out, key=str)
+    return sorted(rejected if rejects else out, key=str)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -121,3 +123,42 @@ def test_roster_matches_sql(spark, data_root, folder):
 
     root = f"{data_root}/{folder}"
     assert_same(K.run_employee_roster(spark, root), root, K.EMPLOYEE_ROSTER_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_and_backfill_equal_model(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    responses = K.read_table(spark, root, "timecard_responses").collect()
+    assert sorted(map(tuple, K.run_timecard_rejects(spark, root).collect()), key=str) == model_lines(responses, rejects=True)
+
+    lines = model_lines(responses)
+    codes = {c["Employee"].get("EmployeeCode") for r in responses if r.endpoint == "timecards" for c in json.loads(r.body).get("TimeCards") or [] if c.get("Employee")} - {None}
+    day = dt.timedelta(1)
+    sunday = lambda d: d - day * ((d.weekday() + 1) % 7)
+    landed = Counter((line[4], sunday(line[6])) for line in lines)
+    dates = [dt.date(2026, 1, 1) + 7 * day * i for i in range(53)]
+    recent = {sunday(dt.date(2027, 1, 2) - day * n) for n in (0, 7, 20)}
+    want = [(c, d, sunday(d), sunday(d) + 6 * day, landed[c, sunday(d)], sunday(d) in recent) for c in codes for d in dates]
+    assert dates[-2] < dt.date(2026, 12, 30) <= dates[-1]
+    assert sorted(map(tuple, K.run_plan_backfill(spark, root).collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_load_timecards_equals_model(spark, data_root, folder):
+    """Responses one after the other in plain Python, then the purge."""
+    root = f"{data_root}/{folder}"
+    responses = sorted(K.read_table(spark, root, "timecard_responses").collect(), key=lambda r: (r.requested_at, r.response_id))
+    stored = []
+    for r in responses:
+        if rows := model_lines([r]):
+            body = json.loads(r.body)
+            first, last = (dt.date.fromisoformat(body[k][:10]) for k in ("PayPeriodBeginDate", "PayPeriodEndDate"))
+            codes = {row[4] for row in rows} - {None}
+            stored = [s for s in stored if s[0] not in codes or not first <= s[2] <= last] + [(*row[4:], r.requested_at.date()) for row in rows]
+    latest = json.loads([r for r in responses if r.endpoint == "balances"][-1].body)
+    listed = {p["EmployeeCode"] for p in latest["Results"]}
+    inside = lambda d: dt.date(2026, 12, 13) <= d <= dt.date(2026, 12, 26)
+    want = [s for s in stored if s[0] is None or s[0] in listed or not inside(s[2])]
+    assert len(want) < len(stored) or all(s[0] in listed for s in stored if inside(s[2]))
+    got = [tuple(round(v, 4) if isinstance(v, float) else v for v in r) for r in K.run_load_timecards(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
