@@ -80,7 +80,7 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def normal_line(line: Column) -> Column:
     """A line without case, digits and outer white space, as compared across documents."""
-    return F.translate(F.lower(F.trim(line)), "0123456789", "")
+    return F.btrim(F.translate(F.lower(line), "0123456789", ""), F.lit(" \t\n\x0b\x0c\r"))
 
 
 def line_chars(text: Column) -> Column:
@@ -138,4 +138,6 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Quality rules over all documents, their source taken as the host."""
-    return quality_rules(read_table(spark, root, "documents"))
+    told = quality_rules(read_table(spark, root, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return told.select(*first, *[c for c in told.columns if c not in first])

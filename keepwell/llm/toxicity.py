@@ -33,12 +33,12 @@ TARGETS = frozenset("you your yours u he she they them him her du dich dir ihr t
 NEGATIONS = frozenset("not never no isn't aren't don't nicht kein keine pas jamais nunca".split())
 REPORTS = frozenset("said says say wrote called calls quoted claimed sagte schrieb dit écrit dijo".split())
 
-# What clauses of one kind can weigh together.
+# What phrases of one kind can weigh together.
 MAX_WEIGHT = 12.0
 
 CLAUSE_END = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-# Kinds of clauses, in the order of their weights, which start at these values.
+# Kinds of phrases, in the order of their weights, which start at these values.
 CLAUSES = ("insult", "aimed insult", "threat", "aimed threat", "negated", "reported")
 START_WEIGHTS = (1.0, 1.2, 0.3, 1.2, 0.3, 0.3)
 
@@ -51,31 +51,58 @@ class Hostility(NamedTuple):
     weights: tuple[float, ...]
 
 
-# The grammar as composed transducers, one state table each: a word's class moves the
-# clause from state to state, and the state at the end of the clause names its kind.
-# Reading order does not matter for targets, while negation and reported speech act
-# on what follows them.
-def clause_kind(classes: Iterable[str]) -> str | None:
-    """The kind of a clause from its words' classes, NULL when nothing hostile matched.
-
-    ``i`` is an insult, ``t`` a threat, ``y`` a target, ``n`` a negation, ``r`` reported
-    speech. An insult outranks a threat; a hostile word that follows reported speech or
-    a negation within the clause is weakened by it.
-    """
-    shield, hostile, weakened, aimed = "", "", "", False
-    for kind in classes:
-        if kind == "y":
-            aimed = True
-        elif kind == "r" or kind == "n" and shield != "r":
-            shield = kind
-        elif kind == "i" or kind == "t" and hostile != "i":
-            hostile, weakened = kind, shield
-    if not hostile:
-        return None
-    if weakened:
-        return "reported" if weakened == "r" else "negated"
-    name = "insult" if hostile == "i" else "threat"
-    return f"aimed {name}" if aimed else name
+# The parts of the grammar. Each is a transducer over the classes of a clause's words:
+# ``i`` insult, ``t`` threat, ``y`` target, ``n`` negation, ``r`` reported speech, ``.``
+# anything else. A row reads (state, symbol): (next state, output, factor of its weight);
+# any other symbol passes through and leaves the state. The first state is the start.
+# Outputs that are kinds of phrases: I and T are an insult and a threat with a target, m
+# is a hostile word denied before, q one in reported speech.
+Transducer = dict[tuple[str, str], tuple[str, str, float]]
+INSULT: Transducer = {("calm", "i"): ("heated", "i", 1.0), ("heated", "i"): ("heated", "i", 1.25)}
+THREAT: Transducer = {("calm", "t"): ("menacing", "t", 1.0), ("menacing", "t"): ("menacing", "t", 1.25)}
+REPORTED: Transducer = {("own", "r"): ("told", ".", 1.0), ("told", "i"): ("told", "q", 1.0), ("told", "t"): ("told", "q", 1.0)}
+NEGATED: Transducer = {("said", "n"): ("denied", ".", 1.0), ("denied", "i"): ("said", "m", 1.0), ("denied", "t"): ("said", "m", 1.0)}
+TARGETED: Transducer = {
+    ("nobody", "y"): ("someone", ".", 1.0), ("nobody", "i"): ("insulted", "i", 1.0), ("nobody", "t"): ("threatened", "t", 1.0),
+    ("insulted", "y"): ("someone", "I", 1.0), ("insulted", "t"): ("threatened", "t", 1.0),
+    ("threatened", "y"): ("someone", "T", 1.0), ("threatened", "i"): ("insulted", "i", 1.0),
+    ("someone", "i"): ("someone", "I", 1.0), ("someone", "t"): ("someone", "T", 1.0),
+}
+PHRASES = {"i": "insult", "I": "aimed insult", "t": "threat", "T": "aimed threat", "m": "negated", "q": "reported"}
+
+
+def compose(parts: list[Transducer], symbols: str = "ityrn.") -> list[dict[str, tuple[int, str, float]]]:
+    """One table that does what the parts do one after the other, each reading what the
+    one before it puts out. Entry 0 is the start; factors multiply."""
+    found = [tuple(next(iter(part))[0] for part in parts)]
+    table = []
+    while len(table) < len(found):
+        row = {}
+        for symbol in symbols:
+            after, out, factor = [], symbol, 1.0
+            for part, state in zip(parts, found[len(table)]):
+                state, out, own = part.get((state, out), (state, out, 1.0))
+                after.append(state)
+                factor *= own
+            if tuple(after) not in found:
+                found.append(tuple(after))
+            row[symbol] = (found.index(tuple(after)), out, factor)
+        table.append(row)
+    return table
+
+
+GRAMMAR = compose([INSULT, THREAT, REPORTED, NEGATED, TARGETED])
+
+
+def hostile_phrases(words: Iterable[tuple[str, float]]) -> Iterator[tuple[str, float]]:
+    """Every phrase that the grammar matches in a clause, as its kind and weight, from the
+    classes and weights of the clause's words. A phrase weighs what its hostile word does."""
+    state, hostile = 0, 0.0
+    for symbol, weight in words:
+        hostile = weight or hostile
+        state, out, factor = GRAMMAR[state][symbol]
+        if out in PHRASES:
+            yield PHRASES[out], factor * hostile
 
 
 class Grammar:
@@ -94,10 +121,11 @@ class Grammar:
                 return "i", self.stems[stem]
             if stem in THREATS:
                 return "t", 3.0
-        return ("y" if word in TARGETS else "n" if word in NEGATIONS else "r" if word in REPORTS else ""), 0.0
+        return ("y" if word in TARGETS else "n" if word in NEGATIONS else "r" if word in REPORTS else "."), 0.0
 
     def features(self, text: str) -> np.ndarray:
-        """The summed weight of the text's clauses of each kind, its length and 1."""
+        """The summed weight of the phrases of each kind in all clauses, the text's length
+        and 1."""
         out = np.zeros(len(CLAUSES) + 2)
         out[-2:] = math.log1p(len(text)) / 10, 1
         text = text.lower()
@@ -106,10 +134,8 @@ class Grammar:
             return out
         for clause in CLAUSE_END.split(text):
             if self.hostile(clause):
-                words = [self.word(word) for word in WORD.findall(clause)]
-                kind = clause_kind(name for name, _ in words)
-                if kind:
-                    out[CLAUSES.index(kind)] += max(weight for _, weight in words)
+                for kind, weight in hostile_phrases(map(self.word, WORD.findall(clause))):
+                    out[CLAUSES.index(kind)] += weight
         out[: len(CLAUSES)] = np.minimum(out[: len(CLAUSES)], MAX_WEIGHT)
         return out
 
@@ -208,12 +234,13 @@ def learn_hostility(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     """Learns insults and clause weights from ``labels`` (``doc_id, toxic`` 0 or 1).
 
     Uses up to ``LABELLED_DOCUMENTS`` labelled documents, chosen by a hash of their id.
-    Without labels of both kinds, the built-in insults and weights are returned.
+    Without labels of both kinds, the built-in insults and weights are returned. Other
+    columns of ``docs`` are ignored.
     """
     ship_package(docs.sparkSession)
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_labelled")).agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("_labelled"), "_labelled").limit(LABELLED_DOCUMENTS)
-    texts = docs.join(F.broadcast(known), F.col(id_column) == F.col("_labelled")).select(F.col(text_column).alias("text"), "toxic")
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).join(F.broadcast(known), F.col("_id") == F.col("_labelled")).select("text", "toxic")
     totals = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
     stems = dict.fromkeys(INSULTS, 4.0)
     if len(totals) < 2:

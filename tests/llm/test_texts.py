@@ -109,7 +109,7 @@ def test_quality_measures_and_boilerplate(spark):
 
 def test_boilerplate_is_a_share_of_the_host(spark):
     # a small host whose documents all share a line, and a large one where few do
-    texts = [(i, f"Menu {i}\nown {chr(97 + i)}", "small") for i in range(6)] + [(100 + i, f"own {'x' * i}" + "\nthank you" * (i < 60), "large") for i in range(700)]
+    texts = [(i, f"Menu{' ' * (i % 3)}{i or ''}{'\t' * (i % 2)}\nown {chr(97 + i)}", "small") for i in range(6)] + [(100 + i, f"own {'x' * i}" + "\nthank you" * (i < 60), "large") for i in range(700)]
     found = line_quality.boilerplate_lines(spark.createDataFrame(texts, "doc_id long, text string, source string"))
     assert {r.doc_id: r.positions for r in found.collect()} == {i: [0] for i in range(1, 6)}
 
@@ -139,5 +139,40 @@ def test_held_out_labels(spark, data_root):
     assert scored.where("toxic = predicted").count() > 0.95 * scored.count()
 
 
-def test_clause_kinds():
-    assert [toxicity.clause_kind(x) for x in ("", "y", "i", "yi", "ni", "ri", "rnyi", "t", "ty", "in")] == [None, None, "insult", "aimed insult", "negated", "reported", "reported", "threat", "aimed threat", "insult"]
+def matched_phrases(classes):
+    """The phrases of a clause by looking back from each word, without states."""
+    found, seen = [], {"i": 0, "t": 0}
+    for k, c in enumerate(classes):
+        told = "r" in classes[:k]
+        if c in "it":
+            seen[c] += 1
+            factor = 1.25 if seen[c] > 1 else 1.0
+            since = max([j for j in range(k) if classes[j] in "it"], default=-1)
+            if told:
+                found.append(("reported", factor))
+            elif "n" in classes[since + 1 : k]:
+                found.append(("negated", factor))
+            else:
+                found.append((("aimed " if "y" in classes[:k] else "") + {"i": "insult", "t": "threat"}[c], factor))
+        elif c == "y" and "y" not in classes[:k]:
+            # the first target takes the last hostile word before it that is neither denied nor reported
+            plain = [kind for kind, _ in found if kind in ("insult", "threat")]
+            found += [(f"aimed {plain[-1]}", 1.0)] if plain else []
+    return found
+
+
+def test_composed_grammar_matches_every_phrase():
+    rng = random.Random(9)
+    for _ in range(5000):
+        classes = "".join(rng.choice("iityrn..") for _ in range(rng.randint(0, 9)))
+        assert list(toxicity.hostile_phrases((c, 1.0 if c in "it" else 0.0) for c in classes)) == matched_phrases(classes), classes
+    # made-up clause: an insult of the speaker's own, and a reported one
+    words = [toxicity.Grammar({"idiot": 2.0, "scum": 3.0}).word(w) for w in "you idiot she said you are scum".split()]
+    assert list(toxicity.hostile_phrases(words)) == [("aimed insult", 2.0), ("reported", 3.75)]
+
+
+def test_learning_ignores_other_columns(spark):
+    docs = spark.createDataFrame([(i, "you made up idiot" if i % 2 else "fine", "x") for i in range(40)], "doc_id long, text string, toxic string")
+    labels = spark.range(40).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_hostility(docs, labels))
+    assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in scored.collect())
