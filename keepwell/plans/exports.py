@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepwell.plans import telemetry
 from keepwell.sources.exports import expire_snapshots, export_documents, export_snapshot
 from keepwell.sources.tables import read_table
 
@@ -41,34 +40,38 @@ def run_export_snapshots(spark: SparkSession, root: str, out: str | None = None)
     return snapshot_schedule(spark, tables, out or scratch_path(spark, "snapshots"), days)
 
 
-# Routers whose devices are all in this state have not been set up yet.
+# Routers in this state have not been set up yet.
 UNCONFIGURED_STATE = "initialized"
 
 
-def router_configs(pages: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """One configuration per router of the latest device listing: its devices as
-    configured, and its group label (the text ``null`` without a group). Routers
-    whose devices are all still initialising are skipped."""
-    devices = telemetry.device_listing(pages).filter(F.col("router_id").isNotNull())
-    per_router = devices.groupBy("router_id").agg(
-        F.array_sort(F.collect_list(F.struct("id", "name", "carrier", "connection_state", "mode", "updated_at", "uptime"))).alias("devices"),
-        F.max(F.coalesce(F.col("connection_state") != F.lit(UNCONFIGURED_STATE), F.lit(True))).alias("_live"),
-    ).filter("_live").drop("_live")
-    if groups is not None:
-        per_router = per_router.join(groups.select("router_id", "group_name"), "router_id", "left")
-    else:
-        per_router = per_router.withColumn("group_name", F.lit(None).cast("string"))
-    return per_router.select(
-        "router_id", F.concat(F.lit("router-"), F.col("router_id").cast("string")).alias("name"),
-        F.coalesce(F.col("group_name"), F.lit("null")).alias("group"), "devices",
+def router_backup(routers: DataFrame, groups: DataFrame, configs: DataFrame) -> dict[str, DataFrame]:
+    """What the latest backup run saves: ``routers``, one row per router that has been set
+    up, with the label of its group and its settings, and ``groups``, each group that they
+    refer to, once.
+
+    Settings differ from model to model, so they are kept as variant values and written as
+    JSON of their own shape. A router without a known group has the label ``null``; one
+    whose settings are missing or no valid JSON has none.
+    """
+    run = routers.agg(F.max("run_date")).scalar()
+    live = routers.where((F.col("run_date") == run) & F.coalesce(F.lower("state") != UNCONFIGURED_STATE, F.lit(True))).dropDuplicates(["id"])
+    settings = configs.where(F.col("run_date") == run).dropDuplicates(["router_id"]).select(F.col("router_id").alias("id"), F.try_parse_json("configuration").alias("configuration"))
+    labels = groups.select(F.col("id").alias("group_id"), F.col("name").alias("group"))
+    saved = live.join(labels, "group_id", "left").join(settings, "id", "left").select(
+        "id", "name", F.coalesce("group", F.lit("null")).alias("group"), "description", "full_product_name", "serial_number", "mac", "state", "ipv4_address", "run_date", "configuration",
     )
+    used = groups.join(live.select(F.col("group_id").alias("id")), "id", "left_semi")
+    return {"routers": saved, "groups": used.withColumn("configuration", F.try_parse_json("configuration"))}
 
 
 def run_backup_router_configs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes a JSON document per router and per group, and returns the routers'."""
     from keepwell.session import scratch_path
 
-    configs = router_configs(read_table(spark, root, "telemetry_pages"))
-    return export_documents(configs, "name", "router_id", out or scratch_path(spark, "router-configs"))
+    out = out or scratch_path(spark, "router-configs")
+    saved = router_backup(*(read_table(spark, root, name) for name in ("routers", "router_groups", "router_configs")))
+    documents = {name: export_documents(rows, "name", "id", f"{out}/{name}") for name, rows in saved.items()}
+    return documents["routers"]
 
 
 EXPORT_SNAPSHOTS_SQL = """

@@ -8,8 +8,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keepwell.functions.text import safe_name
+from keepwell.sources.reports import UNUSED_NULL_MARKER
+
+# Snapshots come back exactly as saved: outer spaces, quotes, line breaks and microseconds
+# survive, and NULL (nothing) differs from empty text (quoted).
+SNAPSHOT_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,7 +36,7 @@ def export_snapshot(df: DataFrame, root: str, table: str, snapshot_date: dt.date
         df.withColumn("snapshot_date", F.lit(snapshot_date))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .options(**SNAPSHOT_OPTIONS)
         .partitionBy("snapshot_date")
         .csv(target)
     )
@@ -63,6 +72,16 @@ def expire_snapshots(spark: SparkSession, root: str, table: str, keep: int, made
     return out
 
 
+def restore_snapshot(spark: SparkSession, root: str, table: str, schema: StructType, as_of: dt.date) -> DataFrame:
+    """The table as its newest snapshot dated ``as_of`` or before has it, read from the CSV
+    files alone. Without such a snapshot the restore is refused."""
+    dates = [day for day in snapshot_dates(spark, root, table) if day <= as_of]
+    if not dates:
+        raise ValueError(f"no snapshot of {table} on or before {as_of} is left")
+    folder = os.path.join(root, table, f"snapshot_date={dates[-1].isoformat()}")
+    return spark.read.schema(schema).options(**SNAPSHOT_OPTIONS, multiLine="true", mode="FAILFAST", nullValue=UNUSED_NULL_MARKER).csv(folder)
+
+
 def export_documents(df: DataFrame, name_col: str, id_col: str, path: str) -> DataFrame:
     """One JSON document per entity, labelled with its cleaned name and id, written
     as a JSON-lines dataset. NULL fields are kept in the documents."""
