@@ -121,6 +121,40 @@ def missing_reports(report_files: DataFrame, required: list[str] = REQUIRED_FLEE
     return expected.join(present, ["delivery", "report"], "left_anti")
 
 
+def speeding_episodes(movements: DataFrame) -> DataFrame:
+    """Unbroken stretches in which a vehicle drove above the speed limit.
+
+    All rows of a vehicle at one time form a moment, which is speeding if any of its rows
+    is above its limit (never with a NULL speed or limit). Only a moment that isn't
+    speeding ends an episode; gaps in time, midnight and new report files don't. Repeated
+    rows change nothing, and rows without a time are left out.
+
+    An episode is known by the number of other moments before it. Those are counted
+    within each vehicle's day, and a window over one row per day carries the count on, so
+    no task ever sorts all moments of a busy vehicle.
+    """
+    over = F.col("speed") > F.col("speed_limit")
+    excess = F.col("speed").cast("int") - F.col("speed_limit").cast("int")
+    moments = movements.where("datetime IS NOT NULL").groupBy("vehicle_number", "datetime").agg(
+        F.max("vehicle_name").alias("vehicle_name"), F.max(F.when(over, F.col("speed"))).alias("top_speed"), F.max(F.when(over, excess)).alias("most_over"),
+    ).select("*", F.to_date("datetime").alias("_day"), F.col("top_speed").isNull().cast("long").alias("_calm"))
+
+    before_day = Window.partitionBy("vehicle_number").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("vehicle_number", "_day").agg(F.sum("_calm").alias("_calm_in_day"))
+    days = days.select("vehicle_number", "_day", F.coalesce(F.sum("_calm_in_day").over(before_day), F.lit(0)).alias("_calm_before"))
+
+    within_day = Window.partitionBy("vehicle_number", "_day").orderBy("datetime").rowsBetween(Window.unboundedPreceding, 0)
+    counted = moments.withColumn("_calm_so_far", F.sum("_calm").over(within_day)).where("_calm = 0")
+    figures = [
+        F.max("vehicle_name").alias("vehicle_name"), F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("moments").alias("moments"), F.max("top_speed").alias("top_speed"), F.max("most_over").alias("most_over"),
+    ]
+    single = counted.withColumns({"started_at": F.col("datetime"), "ended_at": F.col("datetime"), "moments": F.lit(1).cast("long")})
+    pieces = single.groupBy("vehicle_number", "_day", "_calm_so_far").agg(*figures)
+    whole = pieces.join(days, ["vehicle_number", "_day"]).groupBy("vehicle_number", (F.col("_calm_before") + F.col("_calm_so_far")).alias("_episode")).agg(*figures)
+    return whole.select("vehicle_number", "vehicle_name", "started_at", "ended_at", "moments", "top_speed", "most_over")
+
+
 def load_fleet(movements: DataFrame, incidents: DataFrame) -> dict[str, DataFrame]:
     """The daily fleet load over all deliveries: both tables restated file by file,
     then the rename map is taken from the restated positions before any name is
@@ -168,6 +202,11 @@ def run_load_fleet(spark: SparkSession, root: str, warehouse: str | None = None)
     return stored["movements"]
 
 
+def run_speeding_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every delivery, then finds the episodes in the stored positions."""
+    return speeding_episodes(run_load_fleet(spark, root))
+
+
 def run_append_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The vehicle report of 2027-01-02 (each vehicle's latest position) appended
     to an empty snapshot table twice, the rerun clearing the day's earlier rows."""
@@ -252,3 +291,14 @@ latest AS (SELECT vehicle_number, vehicle_name FROM r
            QUALIFY row_number() OVER (PARTITION BY vehicle_number ORDER BY fd DESC NULLS LAST, datetime DESC NULLS LAST, vehicle_name DESC NULLS LAST) = 1)
 SELECT st.* REPLACE (latest.vehicle_name AS vehicle_name) FROM st JOIN latest USING (vehicle_number)
 """
+
+SPEEDING_EPISODES_SQL = f"""
+WITH m AS (
+  SELECT vehicle_number, datetime, max(vehicle_name) AS vehicle_name, max(speed) FILTER (WHERE speed > speed_limit) AS top_speed,
+    max(speed::INTEGER - speed_limit) FILTER (WHERE speed > speed_limit) AS most_over
+  FROM ({LOAD_FLEET_SQL}) GROUP BY ALL),
+e AS (SELECT *, count(*) FILTER (WHERE top_speed IS NULL) OVER (PARTITION BY vehicle_number ORDER BY datetime) AS episode FROM m)
+SELECT vehicle_number, max(vehicle_name) AS vehicle_name, min(datetime) AS started_at, max(datetime) AS ended_at,
+  count(*) AS moments, max(top_speed) AS top_speed, max(most_over) AS most_over
+FROM e WHERE top_speed IS NOT NULL GROUP BY vehicle_number, episode
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("missing_reports", FL.run_missing_reports, FL.MISSING_REPORTS_SQL),
     ("restated_movements", FL.run_restated_movements, FL.RESTATED_MOVEMENTS_SQL),
     ("load_fleet", FL.run_load_fleet, FL.LOAD_FLEET_SQL),
+    ("speeding_episodes", FL.run_speeding_episodes, FL.SPEEDING_EPISODES_SQL),
 ]
 
 
@@ -59,3 +60,17 @@ def test_rename_map_prefers_most_recent_vehicle(spark):
     df = spark.createDataFrame(rows, "vehicle_number string, vehicle_name string, datetime timestamp_ntz, report_file string")
     m = {r.old_name: r.new_name for r in FL.rename_map(FL.vehicle_names(df)).collect()}
     assert m == {"Truck A": "Truck C"}
+
+
+def test_speeding_episodes_cross_midnight_and_end_at_calm_moments(spark):
+    def at(day, hour):
+        return dt.datetime(2026, 1, day, hour)
+
+    rows = [
+        ("1", at(1, 22), 50, 60), ("1", at(1, 23), 70, 60), ("1", at(1, 23), 70, 60), ("1", at(3, 1), 75, 70),
+        ("1", at(3, 2), None, 60), ("1", at(3, 3), 90, None), ("1", at(3, 4), 61, 60), ("1", at(3, 4), 30, 60), ("2", at(1, 5), 60, 60), ("2", None, 99, 60),
+    ]
+    df = spark.createDataFrame([(v, "van", t, s, limit) for v, t, s, limit in rows], "vehicle_number string, vehicle_name string, datetime timestamp_ntz, speed smallint, speed_limit smallint")
+    got = sorted(tuple(r) for r in FL.speeding_episodes(df).collect())
+    assert got == [("1", "van", at(1, 23), at(3, 1), 2, 75, 10), ("1", "van", at(3, 4), at(3, 4), 1, 61, 1)]
+    assert FL.speeding_episodes(df.limit(0)).collect() == []
