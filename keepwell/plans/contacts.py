@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwell.functions.text import compact_values, normalize_phone, strip_non_ascii
-from keepwell.session import scratch_path, ship_package
+from keepwell.plans.phone_slots import merge_phone_slots
+from keepwell.session import scratch_path
 from keepwell.sources.tables import read_table, write_table
 
 # Source priority of contact systems, compared ignoring case; others rank 0.
@@ -138,66 +139,6 @@ def merge_by_priority(marked: DataFrame, key: str, seq: str, fields: list[str])
     )
 
 
-def _fold_phone_slots(batches):
-    """Folds sorted (key, ow, p1, p2) rows into two slots per key, carrying the
-    current key's slots across batches, so no key's records are held together."""
-    import pandas as pd
-
-    unset = object()
-    key, s1, s2 = unset, None, None
-    out_keys, out1, out2 = [], [], []
-    for batch in batches:
-        for k, ow, p1, p2 in zip(batch["k"], batch["ow"], batch["p1"], batch["p2"]):
-            if key is unset or k != key:
-                if key is not unset:
-                    out_keys.append(key)
-                    out1.append(s1)
-                    out2.append(s2)
-                key, s1, s2 = k, None, None
-            p1 = None if p1 is None or p1 != p1 else p1
-            p2 = None if p2 is None or p2 != p2 else p2
-            use2 = True
-            if p1 is not None:
-                if s1 is None:
-                    s1 = p1
-                elif p1 != s1:
-                    if s2 is None:
-                        s2, use2 = p1, False
-                    elif p1 == s2:
-                        use2 = False
-                    elif ow:
-                        s1 = p1
-            if use2 and p2 is not None and (ow or s2 is None):
-                s2 = p2
-        if len(out_keys) >= 10_000:
-            yield pd.DataFrame({"k": out_keys, "phone_1": out1, "phone_2": out2})
-            out_keys, out1, out2 = [], [], []
-    if key is not unset:
-        out_keys.append(key)
-        out1.append(s1)
-        out2.append(s2)
-    yield pd.DataFrame({"k": out_keys, "phone_1": out1, "phone_2": out2})
-
-
-def merge_phone_slots(marked: DataFrame, key: str, seq: str) -> DataFrame:
-    """Folds each contact's phone numbers into two slots, record by record in order.
-
-    The slot rule depends on order, so it is a fold: records are partitioned by
-    contact, sorted by arrival within each partition, and folded as they stream
-    through the task, carrying only the current contact's two slots. Records
-    without phones change nothing and are left out of the fold; a contact with no
-    phone at all has two empty slots. A contact with very many
-    records therefore costs time in one task, but never memory.
-    """
-    ship_package(marked.sparkSession)
-    carrying = marked.filter(F.col("phone_1").isNotNull() | F.col("phone_2").isNotNull()).select(
-        F.col(key).alias("k"), F.col(seq).alias("_seq"), F.col("_overwrites").alias("ow"), F.col("phone_1").alias("p1"), F.col("phone_2").alias("p2")
-    )
-    ordered = carrying.repartition("k").sortWithinPartitions("k", "_seq").drop("_seq")
-    folded = ordered.mapInPandas(_fold_phone_slots, "k string, phone_1 string, phone_2 string")
-    return marked.select(key).distinct().join(folded.withColumnRenamed("k", key), key, "left")
-
-
 def union_tags(records: DataFrame, key: str) -> DataFrame:
     """Per key, the sorted distinct tags over all records; empty strings kept,
     NULL arrays and NULL tags ignored; an empty array when there are none."""
