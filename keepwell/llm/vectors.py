@@ -15,7 +15,7 @@ from keepwell.llm.components import connected_components
 from keepwell.session import scratch_path, ship_package
 from keepwell.sources.tables import read_table, write_table
 
-# Vectors of one block, rows of one comparison inside it, and the share of
+# Vectors of one block at most, rows of one comparison inside it, and the share of
 # dimensions that the first comparison reads.
 BLOCK_VECTORS = 4096
 TILE_ROWS = 1024
@@ -24,6 +24,7 @@ LEADING_SHARE = 0.4
 # get wrong in the first comparison.
 PAIRS_AT_ONCE = 1 << 16
 ROUNDING = 1e-4
+BLOCK_COLUMNS = ["size", "block", "low", "high", "ids", "copies", "marks", "marks_2", "vectors"]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -56,49 +57,55 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     return {size: np.linalg.eigh(m)[1][:, ::-1] for size, m in total.items()}
 
 
-def _rotated(axes: dict[int, np.ndarray], width: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds each vector's cell: its place along the first axis in steps of ``width``."""
+def _placed(axes: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds each vector's place along the first axis."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column(1).to_numpy()
+            sizes = batch.column(0).to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                lead = _unit(_matrix(part.column(2))) @ axes[int(size)][:, 0]
-                cells = pa.array(np.floor(lead / width).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), cells, part.column(2)], ["id", "size", "cell", "embedding"])
+                lead = _unit(_matrix(part.column(5))) @ axes[int(size)][:, 0]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lead), *part.columns[1:]], ["size", "lead", *part.schema.names[1:]])
 
     return run
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block from rows sorted by block."""
+def _packed(kind: str, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per block of at most ``most`` vectors from rows sorted by length and place.
+    Components stay in their own precision."""
 
-    def row(key: tuple[int, int, int], parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ids = np.concatenate([p.column(3).to_numpy() for p in parts])
-        rows = np.concatenate([_matrix(p.column(5)) for p in parts])
-        copies = np.concatenate([p.column(4).to_numpy() for p in parts])
-        values = [pa.array([v], pa.int32()) for v in key]
-        return pa.RecordBatch.from_arrays(
-            [*values, pa.array([ids.tobytes()]), pa.array([copies.tobytes()]), pa.array([rows.astype(np.float64).tobytes()])],
-            ["size", "cell", "block", "ids", "copies", "vectors"],
-        )
+    def row(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        lead = np.concatenate([p.column(1).to_numpy() for p in parts])
+        packed = [np.concatenate([p.column(i).to_numpy() for p in parts]) for i in range(2, 6)]
+        vectors = np.concatenate([_matrix(p.column(6)).astype(kind) for p in parts])
+        values = [pa.array([parts[0].column(0)[0].as_py()], pa.int32()), pa.array([int(packed[0][0])]), pa.array([lead.min()]), pa.array([lead.max()])]
+        return pa.RecordBatch.from_arrays([*values, *(pa.array([x.tobytes()]) for x in (*packed, vectors))], BLOCK_COLUMNS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, parts, held = None, [], 0
+        for batch in batches:
+            sizes, at = batch.column(0).to_numpy(), 0
+            while at < len(batch):
+                if held and (held == most or sizes[at] != size):
+                    yield row(parts)
+                    parts, held = [], 0
+                size = sizes[at]
+                end = min(at + most - held, int(np.searchsorted(sizes, size, "right")))
+                parts.append(batch.slice(at, end - at))
+                held, at = held + end - at, end
+        if held:
+            yield row(parts)
+
+    return run
 
-    key, parts = None, []
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that were packed into blocks, without their vectors."""
     for batch in batches:
-        if not len(batch):
-            continue
-        keys = np.stack([batch.column(i).to_numpy() for i in range(3)], 1)
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(batch)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            here = tuple(int(v) for v in keys[a])
-            if key is not None and here != key:
-                yield row(key, parts)
-                parts = []
-            key = here
-            parts.append(batch.slice(a, b - a))
-    if parts:
-        yield row(key, parts)
+        for i in range(len(batch)):
+            columns = [pa.array(np.frombuffer(c[i].as_py(), np.int64)) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays(columns, ["first", "copies", "mark", "mark_2"])
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,17 +133,18 @@ def close_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, cosine: f
             yield x[near], y[near]
 
 
-def _compared(axes: dict[int, np.ndarray], cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compared(axes: dict[int, np.ndarray], cosine: float, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per pair of blocks: how many vectors each vector links with, and links that
     connect what is linked (``n`` is NULL in those)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in batch.to_pylist():
+            for i in range(len(batch)):
+                r = batch.slice(i, 1).to_pylist()[0]
                 same = r["ids"] == r["ids_2"]
                 ids = np.frombuffer(r["ids"] if same else r["ids"] + r["ids_2"], np.int64)
                 copies = np.frombuffer(r["copies"] if same else r["copies"] + r["copies_2"], np.int64)
-                left, right = (np.frombuffer(r[k]).reshape(-1, r["size"]) for k in ("vectors", "vectors_2"))
+                left, right = (np.frombuffer(r[k], kind).astype(np.float64).reshape(-1, r["size"]) for k in ("vectors", "vectors_2"))
                 shift = 0 if same else len(left)
                 count, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
                 for x, y in close_pairs(left, right, axes[r["size"]], cosine):
@@ -166,7 +174,19 @@ def _compared(axes: dict[int, np.ndarray], cosine: float) -> Callable[[Iterator[
     return run
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def block_pairs(blocks: DataFrame, cosine: float) -> DataFrame:
+    """Each pair of stored blocks that may hold vectors as close as ``cosine``, once.
+    Tasks read their two parts of the blocks from storage; no pair is shuffled."""
+    step = math.sqrt(max(2 - 2 * cosine, 0)) + ROUNDING
+    one = blocks.select("size", "block", "low", "high", "ids", "copies", "vectors")
+    other = one.select(*(F.col(c).alias(f"{c}_2") for c in one.columns))
+    near = (F.col("size") == F.col("size_2")) & (F.col("block") <= F.col("block_2")) & (F.col("low_2") - F.col("high") <= step) & (F.col("low") - F.col("high_2") <= step)
+    return one.join(other.hint("shuffle_replicate_nl"), near).select("size", "ids", "copies", "vectors", "ids_2", "copies_2", "vectors_2")
+
+
+def near_vectors(
+    vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding", block: int = BLOCK_VECTORS
+) -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``cosine``.
 
     Returns ``vec_id, n_links, component_id, kept`` per row: how many other rows it
@@ -175,9 +195,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     link with nothing, and vectors of different lengths do not link. Ids are
     distinct whole numbers. No other column is read.
 
-    Equal vectors are one row with a count from the start. Vectors are cut into
-    blocks along their first principal axis; unit vectors that close lie within one
-    step of it, so a block meets only those of its own and the next step.
+    Equal vectors are one row with a count from the start. Vectors are packed into
+    blocks sorted along their first principal axis; unit vectors that close lie within
+    one step of it, so blocks further apart do not meet. The blocks are stored once and
+    tasks read the pairs they compare from there: what is written grows with the number
+    of vectors, not with the number of pairs. Rows find their group by a 128-bit hash of
+    their vector, so vectors are shuffled once, to find equal ones.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -185,40 +208,31 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("embedding"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where((F.size("embedding") > 0) & sound & F.exists("embedding", lambda x: x != 0))
+    axes = principal_axes(usable.select(F.size("embedding").alias("size"), "embedding"))
+
+    marks = [F.xxhash64("embedding").alias("mark"), F.xxhash64(F.lit(1), "embedding").alias("mark_2")]
     distinct = usable.groupBy("embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = write_table(distinct.select("id", "copies", F.size("embedding").alias("size"), "embedding"), f"{base}/distinct")
-    axes = principal_axes(distinct)
-
-    width = math.sqrt(max(2 - 2 * cosine, 0)) + ROUNDING
-    kind = distinct.schema["embedding"].dataType.simpleString()
-    celled = distinct.select("id", "size", "embedding").mapInArrow(_rotated(axes, width), f"id long, size int, cell int, embedding {kind}")
-    celled = write_table(celled, f"{base}/cells")
-    filled = celled.groupBy("size", "cell").agg(F.ceil(F.count("*") / F.lit(BLOCK_VECTORS)).alias("blocks"))
-    placed = celled.join(filled, ["size", "cell"]).join(distinct.select("id", "copies"), "id")
-    block = (F.abs(F.xxhash64("id")) % F.col("blocks")).cast("int").alias("block")
-    placed = placed.select("size", "cell", block, "id", "copies", "embedding")
-    placed = placed.repartition("size", "cell", "block").sortWithinPartitions("size", "cell", "block")
-    blocks = write_table(placed.mapInArrow(_packed, "size int, cell int, block int, ids binary, copies binary, vectors binary"), f"{base}/blocks")
-
-    names = blocks.select("size", "cell", "block")
-    other = names.select("size", F.col("cell").alias("cell_2"), F.col("block").alias("block_2"))
-    reached = names.select("size", "cell", "block", F.explode(F.array("cell", F.col("cell") + 1)).alias("cell_2"))
-    pairs = reached.join(other, ["size", "cell_2"]).where("cell < cell_2 OR block <= block_2")
-    far = blocks.select("size", *(F.col(c).alias(f"{c}_2") for c in blocks.columns[1:]))
-    matched = pairs.join(blocks, ["size", "cell", "block"]).join(far, ["size", "cell_2", "block_2"])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    matched = matched.select("size", "ids", "copies", "vectors", "ids_2", "copies_2", "vectors_2").repartition(parts)
-    found = write_table(matched.mapInArrow(_compared(axes, cosine), "a long, b long, n long"), f"{base}/found")
+    distinct = distinct.select(F.size("embedding").alias("size"), "id", "copies", *marks, "embedding")
+    held = distinct.schema["embedding"].dataType
+    kind = "float32" if held.elementType.typeName() == "float" else "float64"
+    placed = distinct.mapInArrow(_placed(axes), f"size int, lead double, id long, copies long, mark long, mark_2 long, embedding {held.simpleString()}")
+    packed = placed.sortWithinPartitions("size", "lead").mapInArrow(
+        _packed(kind, block), "size int, block long, low double, high double, ids binary, copies binary, marks binary, marks_2 binary, vectors binary"
+    )
+    blocks = write_table(packed, f"{base}/blocks")
+
+    matched = block_pairs(blocks, cosine)
+    found = write_table(matched.mapInArrow(_compared(axes, cosine, kind), "a long, b long, n long"), f"{base}/found")
 
     links = found.where("n IS NOT NULL").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
     groups = connected_components(found.where("n IS NULL").select("a", "b"))
+    firsts = blocks.select("ids", "copies", "marks", "marks_2").mapInArrow(_members, "first long, copies long, mark long, mark_2 long")
     named = (
-        distinct.select(F.col("id").alias("first"), "copies", "embedding")
-        .join(links, "first", "left")
+        firsts.join(links, "first", "left")
         .join(groups.withColumnRenamed("node", "first"), "first", "left")
-        .select("embedding", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+        .select("mark", "mark_2", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     )
-    sound_rows = usable.join(named, "embedding").select("id", "n_links", "component_id")
+    sound_rows = usable.select("id", *marks).join(named, ["mark", "mark_2"]).select("id", "n_links", "component_id")
     return (
         rows.select("id")
         .join(sound_rows, "id", "left")

@@ -8,7 +8,8 @@ import pytest
 
 from keepwell.llm.line_dedup import dedup_lines, within_edits
 from keepwell.llm.shingle_join import similar_documents, similar_pairs
-from keepwell.llm.vectors import near_vectors
+from keepwell.llm.vectors import block_pairs, near_vectors
+from keepwell.sources.tables import write_table
 
 
 def components(nodes, linked):
@@ -98,3 +99,22 @@ def test_near_vectors(spark):
     want = components(rows, linked)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")).collect()}
     assert got == {i: (sum(i in pair for pair in linked), want[i], want[i] == i) for i in rows}
+
+
+def test_vectors_in_many_blocks(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 8))
+    rows = [(i, (centres[i % 20] + rng.normal(size=8) * 0.2).tolist()) for i in range(400)] + [(400, [0.0, *[1.0] * 7]), (401, [-0.0, *[1.0] * 7])]
+    for kind in ("float", "double"):
+        table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+        one, many = (sorted(map(tuple, near_vectors(table, block=n).collect())) for n in (4096, 7))
+        assert one == many and sum(r[1] for r in one) > 400
+        assert one[400][2] == one[401][2]
+
+
+def test_pairs_of_blocks_are_not_shuffled(spark, tmp_path):
+    rows = [(2, i, i / 10, i / 10, b"", b"", b"") for i in range(8)] + [(3, 9, 0.0, 0.0, b"", b"", b"")]
+    blocks = spark.createDataFrame(rows, "size int, block long, low double, high double, ids binary, copies binary, vectors binary")
+    pairs = block_pairs(write_table(blocks, str(tmp_path / "blocks")), 0.98)
+    assert pairs.count() == 9 + 7 + 6  # steps of 0.1, and vectors reach 0.2
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
