@@ -1,19 +1,25 @@
-"""Optimal string alignment distance, and exact k-nearest matching over a short list.
+"""Optimal string alignment distance, and exact k-nearest matching over a list of words.
 
 The distance counts insertions, deletions, substitutions and swaps of two
 adjacent characters, each costing 1, with no substring edited twice. Spark's
 ``levenshtein`` charges 2 for a swap, so the full distance runs in Python on the
-executors, vectorised with numpy across all candidates of one word at a time.
+executors, vectorised with numpy across all candidates that share a beginning.
 """
 
 from __future__ import annotations
 
+import bisect
+import re
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Table cells that one step of a search holds.
+CELLS_AT_ONCE = 1 << 17
+
 
 def osa(a: str, b: str) -> int:
     """Optimal string alignment distance of two strings, over code points."""
@@ -32,47 +38,128 @@ def osa(a: str, b: str) -> int:
     return prev[n]
 
 
+class Level(NamedTuple):
+    """All beginnings of one length among the candidates, in code-point order."""
+
+    last: np.ndarray  # the last character
+    child: np.ndarray  # first longer beginning, in the next level
+    children: np.ndarray
+    word: np.ndarray  # the candidate that ends here, or -1
+    shortest: np.ndarray  # characters that candidates have after it
+    longest: np.ndarray
+
+
 class Candidates:
-    """A fixed list of candidate words, encoded once for vectorised distances."""
+    """Distinct candidate words in code-point order, as a tree of their beginnings, so that
+    a search works out the distances of what words share once and leaves out the
+    beginnings that lead to no word near enough."""
 
     def __init__(self, words: Sequence[str]):
         self.words = list(words)
-        self.lengths = np.array([len(w) for w in self.words], dtype=np.int32)
-        width = int(self.lengths.max()) if len(self.words) else 0
-        self.codes = np.full((len(self.words), max(width, 1)), -1, dtype=np.int64)
-        for r, w in enumerate(self.words):
-            if w:
-                self.codes[r, : len(w)] = [ord(c) for c in w]
-        self.width = width
-
-    def distances(self, word: str) -> np.ndarray:
-        """Distance from ``word`` to every candidate."""
-        n, width = len(self.words), self.width
-        a = [ord(c) for c in word]
-        m = len(a)
-        if n == 0:
-            return np.zeros(0, dtype=np.int32)
-        prev = np.tile(np.arange(width + 1, dtype=np.int32), (n, 1))
-        prev2 = prev
-        for i in range(1, m + 1):
-            cur = np.empty_like(prev)
-            cur[:, 0] = i
-            cost = (self.codes != a[i - 1]).astype(np.int32)
-            for j in range(1, width + 1):
-                v = np.minimum(np.minimum(prev[:, j] + 1, cur[:, j - 1] + 1), prev[:, j - 1] + cost[:, j - 1])
-                if i > 1 and j > 1:
-                    swap = (self.codes[:, j - 2] == a[i - 1]) & (self.codes[:, j - 1] == a[i - 2])
-                    v = np.where(swap, np.minimum(v, prev2[:, j - 2] + 1), v)
-                cur[:, j] = v
-            prev2, prev = prev, cur
-        return prev[np.arange(n), self.lengths]
+        lengths = np.array([len(w) for w in self.words], dtype=np.int64)
+        self.lengths = np.sort(lengths)
+        width = int(lengths.max()) if len(lengths) else 0
+        codes = np.full((len(lengths), width), -1, dtype=np.int32)
+        codes[np.arange(width) < lengths[:, None]] = np.frombuffer("".join(self.words).encode("utf-32-le", "surrogatepass"), np.int32)
+        differs = np.ones((len(lengths), width), dtype=bool)
+        differs[1:] = np.logical_or.accumulate(codes[1:] != codes[:-1], axis=1)
+        rows = np.arange(len(lengths))
+        self.known = set("".join(self.words))
+        self.levels: list[Level] = []
+        for depth in range(width + 1):
+            within = rows[lengths >= depth]
+            begins = np.flatnonzero(differs[within, depth - 1]) if depth else np.zeros(min(1, len(rows)), np.int64)
+            first = within[begins]
+            longer = rows[lengths > depth]
+            below = longer[differs[longer, depth]] if depth < width else longer
+            child = np.searchsorted(below, first)
+            rest = (lengths[within] - depth).astype(np.int16 if width < 1 << 14 else np.int32)
+            self.levels.append(Level(
+                codes[first, depth - 1] if depth else np.full(len(first), -1, np.int32), child, np.diff(np.append(child, len(below))),
+                np.where(lengths[first] == depth, first, -1), np.minimum.reduceat(rest, begins) if len(first) else rest, np.maximum.reduceat(rest, begins) if len(first) else rest,
+            ))
+
+    def within(self, word: str, reach: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The candidates at a distance of at most ``reach``, their distances, and how many
+        beginnings were looked at.
+
+        Each beginning has a row of the distance table: its distance to every beginning of
+        ``word``. Rows are worked out from those of the two beginnings before it.
+        """
+        a = np.array([ord(c) for c in word], dtype=np.int32)
+        at = np.arange(len(a) + 1, dtype=np.int16 if len(a) + len(self.levels) < 1 << 14 else np.int32)
+        left = len(a) - at
+        # Characters still to come that some candidate has: no more than these can match.
+        usable = np.append(np.cumsum([c in self.known for c in reversed(word)])[::-1], 0).astype(at.dtype)
+        found, far, seen = [], [], 0
+        top = np.zeros(min(1, len(self.words)), np.int64)
+        todo = [(0, top, np.tile(at, (len(top), 1)), None, None)]
+        most = max(1, CELLS_AT_ONCE // len(at))
+        while todo:
+            depth, nodes, table, before, previous = todo.pop()
+            if len(nodes) > most:
+                for s in range(0, len(nodes), most):
+                    todo.append((depth, *(x if x is None else x[s : s + most] for x in (nodes, table, before, previous))))
+                continue
+            level = self.levels[depth]
+            if depth:
+                # ``table`` and ``before`` still are the rows of the beginnings one and two shorter.
+                last = level.last[nodes]
+                row = np.empty_like(table)
+                row[:, 0] = depth
+                row[:, 1:] = np.minimum(table[:, 1:] + 1, table[:, :-1] + (last[:, None] != a))
+                if before is not None and len(a) > 1:
+                    swap = (last[:, None] == a[:-1]) & (previous[:, None] == a[1:])
+                    row[:, 2:] = np.where(swap, np.minimum(row[:, 2:], before[:, :-2] + 1), row[:, 2:])
+                row = np.minimum.accumulate(row - at, axis=1) + at
+                before, table, previous = table, row, last
+            seen += len(nodes)
+            apart = np.maximum(left, level.shortest[nodes][:, None]) - np.minimum(usable, level.longest[nodes][:, None])
+            near = (table + apart).min(axis=1) <= reach
+            ends = near & (level.word[nodes] >= 0) & (table[:, -1] <= reach)
+            found.append(level.word[nodes[ends]])
+            far.append(table[ends, -1])
+            held = np.flatnonzero(near)
+            children = level.children[nodes[held]]
+            if not children.sum():
+                continue
+            up = np.repeat(held, children)
+            offset = np.arange(len(up)) - np.repeat(np.cumsum(children) - children, children)
+            todo.append((depth + 1, level.child[nodes[up]] + offset, table[up], before[up] if depth else None, previous[up] if depth else None))
+        return np.concatenate(found), np.concatenate(far), seen
+
+    def shortened(self, word: str) -> tuple[str, int]:
+        """``word`` with long runs of one character cut, and how much nearer that brings it
+        to every candidate. No candidate can take up more of a run than its own length, so
+        the rest of the run is deleted whatever the candidate. Characters that no candidate
+        has count as one and the same."""
+        longest = max(len(self.levels) - 1, 2)
+        strange = next(c for c in map(chr, range(1, len(self.known) + 2)) if c not in self.known)
+        plain = "".join(c if c in self.known else strange for c in word)
+        cut = re.sub(rf"(?s)(.)\1{{{longest},}}", lambda run: run[0][:longest], plain)
+        return cut, len(word) - len(cut)
 
     def nearest(self, word: str, k: int) -> list[tuple[int, str, int]]:
         """The ``k`` nearest candidates as (rank, word, distance): by distance, then by
-        the candidate in code-point order."""
-        d = self.distances(word)
-        order = np.lexsort((np.arange(len(self.words)), d))[:k]
-        return [(r + 1, self.words[i], int(d[i])) for r, i in enumerate(order)]
+        the candidate in code-point order. The reach grows until it holds ``k``, from the
+        least that lengths and shared characters allow. Once much of the tree has been looked at, it becomes the
+        distance that ``k`` candidates next to the word in order are known to keep."""
+        k = min(k, len(self.words))
+        if not k:
+            return []
+        place = bisect.bisect(self.words, word)
+        word, cut = self.shortened(word)
+        usable = sum(c in self.known for c in word)
+        reach = int(np.partition(np.maximum(self.lengths, len(word)) - np.minimum(self.lengths, usable), k - 1)[k - 1])
+        while True:
+            found, far, seen = self.within(word, reach)
+            if len(found) >= k:
+                order = np.lexsort((found, far))[:k]
+                return [(r + 1, self.words[found[i]], int(far[i]) + cut) for r, i in enumerate(order)]
+            reach += 1
+            if 8 * seen > len(self.words):
+                start = max(0, min(place - k // 2, len(self.words) - k))
+                reach = max(osa(word, other) for other in self.words[start : start + k])
 
 
 def sorted_words(words: Iterable[str]) -> list[str]:

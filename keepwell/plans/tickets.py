@@ -34,10 +34,11 @@ PLACEHOLDER_TOKENS = ["ONSITE", "OFFSITE", "N/A", "NONE"]
 # Token separators: whitespace, '&' and ','.
 TOKEN_SEPARATORS = r"[ \t\r\n\x0B\f&,]+"
 SUGGESTIONS = 8
-# Known ids that are compared together, and how much longer or shorter than a token the
-# ids may be that it meets first.
-BLOCK_IDS = 4096
-NEAR_LENGTHS = 1
+# Known ids of one search tree, and unknown tokens that one task looks up: at least so many,
+# as long as every core has some, and at most so many.
+BLOCK_IDS = 1 << 18
+LEAST_TOKENS = 256
+MOST_TOKENS = 1 << 16
 
 
 def eligible_staff(users: DataFrame) -> DataFrame:
@@ -118,41 +119,29 @@ def suggest_matches(unknown: DataFrame, known: DataFrame, k: int = SUGGESTIONS,
     """For each distinct unknown token, the ``k`` known ids nearest by optimal string
     alignment distance, ties broken by id in code-point order; no distance limit.
 
-    Ids are kept in blocks of about ``block`` of the same length. Words are at least as
-    far apart as their lengths, so a token first meets the blocks of nearly its own
-    length. The ``k``-th distance found there tells which other lengths could hold a
-    nearer id, and it meets those blocks too. Only the number of ids of each length
-    reaches the driver.
+    Ids are kept in trees of about ``block`` of them, in which a token visits only what is
+    near it. Tokens are dealt over a few parts for each core, and each part gets every
+    tree, so the ids that are moved grow with their number, not with that of the tokens.
     """
     spark = unknown.sparkSession
     ship_package(spark)
     base = scratch_path(spark, "suggestions")
-    tokens = write_table(unknown.select("token").distinct().withColumn("length", F.length("token")), f"{base}/tokens")
-    ids = write_table(known.withColumn("length", F.length("job_id")), f"{base}/known")
-    blocks = {r.length: -(-r["count"] // block) for r in ids.groupBy("length").count().collect()}
-    token_blocks = max(1, -(-tokens.count() // block))
-    lengths = F.array(*[F.struct(F.lit(length).alias("length"), F.lit(n).alias("blocks")) for length, n in sorted(blocks.items())] or [F.lit(None).cast("struct<length:int,blocks:int>")])
-
-    def spread(word: str, n: Column | int) -> Column:
-        return F.pmod(F.xxhash64(word), F.lit(n) if isinstance(n, int) else n)
-
-    held = ids.withColumn("blocks", F.get(F.filter(lengths, lambda x: x["length"] == F.col("length")), F.lit(0))["blocks"]).select(
-        "job_id", "length", spread("job_id", F.col("blocks")).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(token_blocks - 1))).alias("part")
-    )
-
-    def compared(asking: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-        """Tokens against the blocks of every length whose difference is ``wanted``."""
-        met = F.filter(lengths, lambda x: wanted(F.abs(x["length"] - F.col("length"))))
-        asked = asking.select("token", spread("token", token_blocks).alias("part"), F.inline(met))
-        asked = asked.select("token", "part", "length", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        place = [F.col("length").cast("int"), F.col("block").cast("long"), F.col("part").cast("long")]
-        return asked.groupBy(*place).cogroup(held.groupBy(*place)).applyInPandas(_rank_block(k), "token string, job_id string, distance int")
-
-    order = [F.col("distance"), F.col("job_id")]
-    near = write_table(compared(tokens, lambda apart: apart <= NEAR_LENGTHS), f"{base}/near")
-    reach = top_k_per_group(near, ["token"], order, k).groupBy("token").agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
-    far = compared(tokens.join(reach, "token", "left"), lambda apart: (apart > NEAR_LENGTHS) & (F.col("reach").isNull() | (apart <= F.col("reach"))))
-    ranked = top_k_per_group(near.unionByName(far), ["token"], order, k)
+    tokens = write_table(unknown.select("token").distinct(), f"{base}/tokens")
+    ids = write_table(known, f"{base}/known")
+    asked, blocks = tokens.count(), max(1, -(-ids.count() // block))
+    parts = max(1, min(-(-asked // LEAST_TOKENS), 4 * spark.sparkContext.defaultParallelism), -(-asked // MOST_TOKENS))
+
+    def spread(word: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(n)).cast("int")
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    asking = tokens.select("token", spread("token", parts).alias("part"), each(blocks).alias("block"))
+    held = ids.select("job_id", each(parts).alias("part"), spread("job_id", blocks).alias("block"))
+    place = ["part", "block"]
+    near = asking.groupBy(*place).cogroup(held.groupBy(*place)).applyInPandas(_rank_block(k), "token string, job_id string, distance int")
+    ranked = top_k_per_group(near, ["token"], [F.col("distance"), F.col("job_id")], k)
     return ranked.join(ids, "job_id").select("token", "rank", "job_id", "distance", "name", "active")
 
 

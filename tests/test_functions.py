@@ -1,9 +1,10 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from keepwell.functions import dates, html, json_text, money, text
+from keepwell.functions import dates, distance, html, json_text, money, text
 from keepwell.operators.loads import append_feeds
 
 
@@ -59,3 +60,20 @@ def test_append_feeds(spark):
     b = spark.createDataFrame([(2, 3.5)], "k int, b double")
     rows = sorted(map(tuple, append_feeds(a, b).collect()), key=str)
     assert rows == [(1, "x", None), (2, None, 3.5)]
+
+
+def test_nearest_equals_full_comparison():
+    rng = random.Random(4)
+    for _ in range(300):
+        letters = rng.choice(["A0", "AB-0", "AB-0é\U0001F600"])
+        words = distance.sorted_words("".join(rng.choices(letters, k=rng.randint(0, 7))) for _ in range(rng.randint(0, 40)))
+        word = "".join(rng.choices(letters + "X", k=rng.randint(0, 9))) + rng.choice(["", "X", "A"]) * rng.randint(0, 30)
+        k = rng.randint(1, 9)
+        ranked = sorted(words, key=lambda w: (distance.osa(word, w), w))[:k]
+        assert distance.Candidates(words).nearest(word, k) == [(i, w, distance.osa(word, w)) for i, w in enumerate(ranked, 1)]
+
+
+def test_search_looks_only_at_near_words():
+    candidates = distance.Candidates([f"AB-{i:07d}" for i in range(50_000)])
+    found, far, seen = candidates.within("AB-001234", 1)
+    assert len(found) == 41 and set(far) == {1} and seen < 1000
