@@ -17,8 +17,10 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Table cells that one step of a search holds.
+# Table cells that one step of a search holds, and pairs of a word and a candidate that it
+# may find.
 CELLS_AT_ONCE = 1 << 17
+FOUND_AT_ONCE = 1 << 23
 
 
 def osa(a: str, b: str) -> int:
@@ -65,6 +67,7 @@ class Candidates:
         differs[1:] = np.logical_or.accumulate(codes[1:] != codes[:-1], axis=1)
         rows = np.arange(len(lengths))
         self.known = set("".join(self.words))
+        self.letters = np.array([ord(c) for c in self.known], dtype=np.int32)
         self.levels: list[Level] = []
         for depth in range(width + 1):
             within = rows[lengths >= depth]
@@ -81,52 +84,93 @@ class Candidates:
 
     def within(self, word: str, reach: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The candidates at a distance of at most ``reach``, their distances, and how many
+        beginnings were looked at."""
+        _, found, far, seen = self.within_each([word], reach)
+        return found, far, int(seen[0])
+
+    def within_each(self, words: Sequence[str], reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For ``words`` of one length: every pair of a word, by its position, and a candidate
+        at a distance of at most ``reach``, their distance, and for each word how many
         beginnings were looked at.
 
-        Each beginning has a row of the distance table: its distance to every beginning of
-        ``word``. Rows are worked out from those of the two beginnings before it.
+        Each pair of a word and a beginning has a row of the distance table: the distance of
+        the beginning to those beginnings of the word whose length differs from its own by
+        ``least`` to ``most``. All others would need more edits than ``reach``. Rows are worked
+        out from those of the two beginnings before, for all words at once.
         """
-        a = np.array([ord(c) for c in word], dtype=np.int32)
-        at = np.arange(len(a) + 1, dtype=np.int16 if len(a) + len(self.levels) < 1 << 14 else np.int32)
-        left = len(a) - at
+        size = len(words[0])
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.int32).reshape(len(words), size).T.copy()
+        kind = np.int16 if size + len(self.levels) + reach < 1 << 14 else np.int32
         # Characters still to come that some candidate has: no more than these can match.
-        usable = np.append(np.cumsum([c in self.known for c in reversed(word)])[::-1], 0).astype(at.dtype)
-        found, far, seen = [], [], 0
-        top = np.zeros(min(1, len(self.words)), np.int64)
-        todo = [(0, top, np.tile(at, (len(top), 1)), None, None)]
-        most = max(1, CELLS_AT_ONCE // len(at))
+        usable = np.zeros((size + 1, len(words)), kind)
+        usable[:size] = np.cumsum(np.isin(letters, self.letters)[::-1], axis=0)[::-1]
+        all_usable = bool((usable[0] == size).all())
+        seen = np.zeros(len(words), np.int64)
+        none = np.zeros(0, np.int64)
+        found, far, whose = [none], [none.astype(kind)], [none]
+        longer, shorter = (min(reach, size - int(self.lengths[0])), max(-reach, size - int(self.lengths[-1]))) if self.words else (-1, 0)
+        if longer < shorter:
+            return none, none, far[0], seen
+        least, most = -((reach - shorter) // 2), (reach + longer) // 2
+        start = np.arange(least, most + 1)
+        start = np.where((start < 0) | (start > size), reach + 1, start).astype(kind)
+        todo = [(0, np.zeros(len(words), np.int64), np.arange(len(words)), np.repeat(start[:, None], len(words), axis=1), None, None)]
+        at_once = max(1, CELLS_AT_ONCE // len(start))
         while todo:
-            depth, nodes, table, before, previous = todo.pop()
-            if len(nodes) > most:
-                for s in range(0, len(nodes), most):
-                    todo.append((depth, *(x if x is None else x[s : s + most] for x in (nodes, table, before, previous))))
+            depth, nodes, word, table, before, previous = todo.pop()
+            if len(nodes) > at_once:
+                for s in range(0, len(nodes), at_once):
+                    part = slice(s, s + at_once)
+                    todo.append((depth, nodes[part], word[part], *(x if x is None else x[..., part] for x in (table, before, previous))))
                 continue
             level = self.levels[depth]
             if depth:
                 # ``table`` and ``before`` still are the rows of the beginnings one and two shorter.
                 last = level.last[nodes]
-                row = np.empty_like(table)
-                row[:, 0] = depth
-                row[:, 1:] = np.minimum(table[:, 1:] + 1, table[:, :-1] + (last[:, None] != a))
-                if before is not None and len(a) > 1:
-                    swap = (last[:, None] == a[:-1]) & (previous[:, None] == a[1:])
-                    row[:, 2:] = np.where(swap, np.minimum(row[:, 2:], before[:, :-2] + 1), row[:, 2:])
-                row = np.minimum.accumulate(row - at, axis=1) + at
-                before, table, previous = table, row, last
-            seen += len(nodes)
-            apart = np.maximum(left, level.shortest[nodes][:, None]) - np.minimum(usable, level.longest[nodes][:, None])
-            near = (table + apart).min(axis=1) <= reach
-            ends = near & (level.word[nodes] >= 0) & (table[:, -1] <= reach)
-            found.append(level.word[nodes[ends]])
-            far.append(table[ends, -1])
+                before, table, previous = table, self._next_row(depth, least, letters, word, last, table, before, previous, reach), last
+            seen += np.bincount(word, minlength=len(words))
+            shortest, longest = level.shortest[nodes], level.longest[nodes]
+            near = np.zeros(len(nodes), bool)
+            for i in range(max(0, -depth - least), min(len(table), size - depth - least + 1)):
+                at = depth + least + i
+                apart = np.maximum(shortest, size - at) - np.minimum(longest, size - at if all_usable else usable[at][word])
+                near |= table[i] + apart <= reach
             held = np.flatnonzero(near)
+            if 0 <= size - depth - least < len(table):
+                distance = table[size - depth - least]
+                ends = held[(level.word[nodes[held]] >= 0) & (distance[held] <= reach)]
+                found.append(level.word[nodes[ends]])
+                far.append(distance[ends])
+                whose.append(word[ends])
             children = level.children[nodes[held]]
             if not children.sum():
                 continue
             up = np.repeat(held, children)
             offset = np.arange(len(up)) - np.repeat(np.cumsum(children) - children, children)
-            todo.append((depth + 1, level.child[nodes[up]] + offset, table[up], before[up] if depth else None, previous[up] if depth else None))
-        return np.concatenate(found), np.concatenate(far), seen
+            todo.append((depth + 1, level.child[nodes[up]] + offset, word[up], table[:, up], before[:, up] if depth else None, previous[up] if depth else None))
+        return np.concatenate(whose), np.concatenate(found), np.concatenate(far), seen
+
+    @staticmethod
+    def _next_row(depth, least, letters, word, last, table, before, previous, reach) -> np.ndarray:
+        """The rows of beginnings of ``depth`` characters that end in ``last``."""
+        row = np.empty_like(table)
+        one_back = letters[depth + least - 2][word] if 2 <= depth + least <= len(letters) + 1 else None
+        for i in range(len(table)):
+            at = depth + least + i
+            if not 0 < at <= len(letters):
+                row[i] = depth if at == 0 else reach + 1
+                continue
+            letter = letters[at - 1][word]
+            best = table[i] + (last != letter)
+            if i + 1 < len(table):
+                np.minimum(best, table[i + 1] + 1, out=best)
+            if i:
+                np.minimum(best, row[i - 1] + 1, out=best)
+            if before is not None and at > 1:
+                swap = (last == one_back) & (previous == letter)
+                np.minimum(best, before[i] + 1, out=best, where=swap)
+            row[i], one_back = best, letter
+        return row
 
     def shortened(self, word: str) -> tuple[str, int]:
         """``word`` with long runs of one character cut, and how much nearer that brings it
@@ -141,25 +185,52 @@ class Candidates:
 
     def nearest(self, word: str, k: int) -> list[tuple[int, str, int]]:
         """The ``k`` nearest candidates as (rank, word, distance): by distance, then by
-        the candidate in code-point order. The reach grows until it holds ``k``, from the
-        least that lengths and shared characters allow. Once much of the tree has been looked at, it becomes the
-        distance that ``k`` candidates next to the word in order are known to keep."""
+        the candidate in code-point order."""
+        return self.nearest_each([word], k)[0]
+
+    def nearest_each(self, words: Sequence[str], k: int) -> list[list[tuple[int, str, int]]]:
+        """What ``nearest`` finds for each of ``words``.
+
+        The reach of a word grows until it holds ``k``, from the least that lengths and shared
+        characters allow. Once much of the tree has been looked at, it becomes the distance
+        that ``k`` candidates next to the word in order are known to keep. Words of the same
+        length and reach are looked up together.
+        """
         k = min(k, len(self.words))
+        results: list[list[tuple[int, str, int]]] = [[] for _ in words]
         if not k:
-            return []
-        place = bisect.bisect(self.words, word)
-        word, cut = self.shortened(word)
-        usable = sum(c in self.known for c in word)
-        reach = int(np.partition(np.maximum(self.lengths, len(word)) - np.minimum(self.lengths, usable), k - 1)[k - 1])
-        while True:
-            found, far, seen = self.within(word, reach)
-            if len(found) >= k:
-                order = np.lexsort((found, far))[:k]
-                return [(r + 1, self.words[found[i]], int(far[i]) + cut) for r, i in enumerate(order)]
-            reach += 1
-            if 8 * seen > len(self.words):
-                start = max(0, min(place - k // 2, len(self.words) - k))
-                reach = max(osa(word, other) for other in self.words[start : start + k])
+            return results
+        plain = [self.shortened(word) for word in words]
+        least: dict[tuple[int, int], int] = {}
+        waiting: dict[tuple[int, int], list[int]] = {}
+        for i, (word, _) in enumerate(plain):
+            size = len(word), sum(c in self.known for c in word)
+            if size not in least:
+                least[size] = int(np.partition(np.maximum(self.lengths, size[0]) - np.minimum(self.lengths, size[1]), k - 1)[k - 1])
+            waiting.setdefault((least[size], size[0]), []).append(i)
+        at_once = max(1, FOUND_AT_ONCE // len(self.words))
+        while waiting:
+            reach, size = min(waiting)
+            group = waiting.pop((reach, size))
+            for s in range(0, len(group), at_once):
+                asked = group[s : s + at_once]
+                whose, found, far, seen = self.within_each([plain[i][0] for i in asked], reach)
+                order = np.lexsort((found, far, whose))
+                whose, found, far = whose[order], found[order], far[order]
+                first = np.searchsorted(whose, np.arange(len(asked) + 1))
+                for n, i in enumerate(asked):
+                    word, cut = plain[i]
+                    if first[n + 1] - first[n] >= k:
+                        best = slice(first[n], first[n] + k)
+                        results[i] = [(r, self.words[c], d + cut) for r, (c, d) in enumerate(zip(found[best].tolist(), far[best].tolist()), 1)]
+                        continue
+                    further = reach + 1
+                    if 8 * seen[n] > len(self.words):
+                        place = bisect.bisect(self.words, words[i])
+                        start = max(0, min(place - k // 2, len(self.words) - k))
+                        further = max(osa(word, other) for other in self.words[start : start + k])
+                    waiting.setdefault((further, size), []).append(i)
+        return results
 
 
 def sorted_words(words: Iterable[str]) -> list[str]:

@@ -109,7 +109,8 @@ def _rank_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
 
     def rank(tokens: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
         candidates = Candidates(sorted_words(ids["job_id"]))
-        rows = [(token, word, distance) for token in tokens["token"] for _, word, distance in candidates.nearest(token, k)]
+        asked = list(tokens["token"])
+        rows = [(token, word, distance) for token, found in zip(asked, candidates.nearest_each(asked, k)) for _, word, distance in found]
         return pd.DataFrame(rows, columns=["token", "job_id", "distance"])
 
     return rank

@@ -77,3 +77,11 @@ def test_search_looks_only_at_near_words():
     candidates = distance.Candidates([f"AB-{i:07d}" for i in range(50_000)])
     found, far, seen = candidates.within("AB-001234", 1)
     assert len(found) == 41 and set(far) == {1} and seen < 1000
+
+
+def test_words_looked_up_together_find_what_each_finds_alone():
+    rng = random.Random(5)
+    words = distance.sorted_words("".join(rng.choices("AB-01", k=rng.randint(3, 8))) for _ in range(400))
+    asked = ["".join(rng.choices("AB-01X", k=rng.randint(0, 9))) + rng.choice(["", "", "X" * 40]) for _ in range(300)]
+    ranked = [sorted((distance.osa(word, w), w) for w in words)[:8] for word in asked]
+    assert distance.Candidates(words).nearest_each(asked, 8) == [[(i, w, d) for i, (d, w) in enumerate(best, 1)] for best in ranked]
