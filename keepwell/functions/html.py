@@ -12,8 +12,9 @@ MARKUP_ENTITIES = [("&", "&amp;"), ('"', "&quot;"), ("'", "&apos;"), ("<", "&lt;
 def escape_html(text: Column) -> Column:
     """Escapes the five markup characters and writes every character outside
     printable ASCII (controls included) as a numeric reference of its whole code
-    point; NULL becomes the empty string."""
-    chars = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?s)(.)"), 1)
+    point; NULL becomes the empty string. Only texts with such characters are taken apart."""
+    text = F.coalesce(text, F.lit(""))
+    chars = F.regexp_extract_all(text, F.lit(r"(?s)(.)"), 1)
 
     def one(c: Column) -> Column:
         code = F.ascii(c)
@@ -22,4 +23,7 @@ def escape_html(text: Column) -> Column:
             out = out.when(c == F.lit(ch), F.lit(entity))
         return out.otherwise(c)
 
-    return F.array_join(F.transform(chars, one), "")
+    printable = text
+    for ch, entity in MARKUP_ENTITIES:  # "&" comes first, so no entity is escaped again
+        printable = F.replace(printable, F.lit(ch), F.lit(entity))
+    return F.when(text.rlike(r"\A[ -~]*\z"), printable).otherwise(F.array_join(F.transform(chars, one), ""))

@@ -199,10 +199,12 @@ def exception_digest(findings: DataFrame) -> DataFrame:
 
 def audit_tickets(tickets: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
     """The whole audit: one finding per unknown token, with its ticket and suggestions.
-    ``exception_digest`` turns the findings into notices."""
-    enriched = enrich_tickets(tickets, users)
-    known = known_job_ids(jobs)
-    unknown = unknown_references(extract_references(enriched), known)
+    ``exception_digest`` turns the findings into notices. Tickets, known ids and unknown
+    tokens are stored once, as the search and the findings both read them."""
+    base = scratch_path(tickets.sparkSession, "audit")
+    enriched = write_table(enrich_tickets(tickets, users), f"{base}/tickets")
+    known = write_table(known_job_ids(jobs), f"{base}/known")
+    unknown = write_table(unknown_references(extract_references(enriched), known), f"{base}/unknown")
     return audit_findings(enriched, unknown, suggest_matches(unknown, known))
 
 

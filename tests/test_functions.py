@@ -55,6 +55,13 @@ def test_html_whole_code_points(spark):
     assert one(spark, html.escape_html(F.col("x")), None) == ""
 
 
+def test_html_of_printable_text_is_not_taken_apart(spark):
+    texts = ["", "a&b", "&lt;", "<a href=\"x\">'&amp;'</a>", "plain", "line\n", "é & <"]
+    rows = spark.createDataFrame([(t,) for t in texts], "x string").select("x", html.escape_html(F.col("x")).alias("html")).collect()
+    names = {"&": "&amp;", '"': "&quot;", "'": "&apos;", "<": "&lt;", ">": "&gt;"}
+    assert {r.x: r.html for r in rows} == {t: "".join(names.get(c, c if " " <= c <= "~" else f"&#{ord(c)};") for c in t) for t in texts}
+
+
 def test_append_feeds(spark):
     a = spark.createDataFrame([(1, "x")], "k int, a string")
     b = spark.createDataFrame([(2, 3.5)], "k int, b double")
