@@ -22,9 +22,11 @@ def countdown_events(retries: int = 3):
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         counter, last = (state.get if state.exists else (UNKNOWN, None))
-        probes = pd.concat(list(batches)).sort_values(["ts_us", "event_id"])
+        # A site has few probes in a micro-batch: plain tuples take far less time than tables.
+        probes = [probe for batch in batches for probe in zip(*(batch[c].tolist() for c in ("ts_us", "event_id", "ok", "ping_ok")))]
+        probes.sort(key=lambda probe: (probe[0], pd.isna(probe[1]), probe[1]))
         out = []
-        for ts_us, ok, ping in zip(probes["ts_us"], probes["ok"], probes["ping_ok"]):
+        for ts_us, _, ok, ping in probes:
             if last is not None and ts_us <= last:
                 continue
             last = int(ts_us)
@@ -43,7 +45,8 @@ def countdown_events(retries: int = 3):
             if event:
                 out.append((key[0], last, event, counter, (None if pd.isna(ping) else bool(ping)) if event == "OFFLINE" else None))
         state.update((counter, last))
-        yield pd.DataFrame(out, columns=["site", "ts_us", "event", "attempts_left", "ping_ok"])
+        if out:
+            yield pd.DataFrame(out, columns=["site", "ts_us", "event", "attempts_left", "ping_ok"])
 
     return update
 
